@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordersync.sources.schemas import STATE_TABLES, TABLES
 
-COMMIT_MARKER = "_PUBLISHED"
+MANIFEST = "_manifest"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,13 +56,8 @@ def read_state(spark: SparkSession, data_dir: str) -> State:
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the sync needs a shared "
-                           "folder to publish tables and checkpoints in")
-    return root.rstrip("/")
+    from ordersync.session import ensure_work_dir
+    return ensure_work_dir(spark).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -89,11 +84,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a new folder and return it read back from there,
     which also cuts the lineage of everything computed before."""
@@ -104,49 +94,36 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 # --- versioned state -----------------------------------------------------------------
 
 def publish_tables(spark: SparkSession, tables: dict, root: str, version: str) -> str:
-    """Write every table into ``root/<version>/`` and mark the version published
-    only after all of them are written.  Readers take the newest published
-    version, so a stopped write is never seen and the previous version stays
-    readable.  An existing version is never overwritten."""
+    """Write every table into ``root/<version>/`` and publish the version by
+    writing its manifest (table name -> folder) last.  Readers only see
+    versions whose manifest is complete, so a stopped write is never seen
+    and the previous version stays readable.  A published version is never
+    overwritten; a stopped attempt's folders are left aside, not reused."""
     vdir = f"{root.rstrip('/')}/{version}"
-    if path_exists(spark, f"{vdir}/{COMMIT_MARKER}"):
+    if is_published(spark, vdir):
         return vdir
+    attempt = uuid.uuid4().hex[:8]
+    entries = []
     for name, df in tables.items():
-        path = f"{vdir}/{name}"
-        if path_exists(spark, path):
-            # a write stopped before publishing left this; keep it and write beside it
-            path = f"{vdir}/{name}-{uuid.uuid4().hex[:8]}"
+        path = f"{vdir}/{name}-{attempt}"
         df.write.parquet(path)
-        touch(spark, f"{vdir}/{name}.location")
-        _write_pointer(spark, f"{vdir}/{name}.location", path)
-    touch(spark, f"{vdir}/{COMMIT_MARKER}")
+        entries.append((name, path))
+    manifest = spark.createDataFrame(entries, "table_name string, path string")
+    manifest.coalesce(1).write.json(f"{vdir}/{MANIFEST}")
     return vdir
 
 
-def _write_pointer(spark: SparkSession, marker: str, target: str) -> None:
-    fs, p = _fs(spark, marker)
-    out = fs.create(p, True)
-    out.write(bytearray(target.encode("utf-8")))
-    out.close()
+def is_published(spark: SparkSession, vdir: str) -> bool:
+    return path_exists(spark, f"{vdir}/{MANIFEST}/_SUCCESS")
 
 
-def _read_pointer(spark: SparkSession, marker: str) -> str:
-    fs, p = _fs(spark, marker)
-    stream = fs.open(p)
-    data = bytearray()
-    buf = bytearray(4096)
-    while True:
-        n = stream.read(buf)
-        if n <= 0:
-            break
-        data.extend(buf[:n])
-    stream.close()
-    return data.decode("utf-8")
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    return [v for v in list_dirs(spark, root) if is_published(spark, f"{root.rstrip('/')}/{v}")]
 
 
-def published_versions(spark: SparkSession, root: str) -> list[str]:
-    return [v for v in list_dirs(spark, root)
-            if path_exists(spark, f"{root.rstrip('/')}/{v}/{COMMIT_MARKER}")]
+def version_paths(spark: SparkSession, vdir: str) -> dict:
+    rows = spark.read.schema("table_name string, path string").json(f"{vdir}/{MANIFEST}").collect()
+    return {r["table_name"]: r["path"] for r in rows}
 
 
 def read_version(spark: SparkSession, root: str, version: str | None = None,
@@ -156,17 +133,11 @@ def read_version(spark: SparkSession, root: str, version: str | None = None,
     if not versions:
         raise FileNotFoundError(f"no published version under {root}")
     version = version or versions[-1]
-    vdir = f"{root.rstrip('/')}/{version}"
-    fs, p = _fs(spark, vdir)
     out = {}
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.endswith(".location"):
-            table = name[: -len(".location")]
-            path = _read_pointer(spark, f"{vdir}/{name}")
-            schema = (schemas or {}).get(table)
-            reader = spark.read.schema(schema) if schema is not None else spark.read
-            out[table] = reader.parquet(path)
+    for table, path in version_paths(spark, f"{root.rstrip('/')}/{version}").items():
+        schema = (schemas or {}).get(table)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        out[table] = reader.parquet(path)
     return out
 
 
