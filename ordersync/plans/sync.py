@@ -32,6 +32,14 @@ class SyncResult:
     rejects: DataFrame
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute once and cut the lineage (a reliable checkpoint in the shared
+    checkpoint folder), for results that feed several outputs."""
+    from ordersync.session import ensure_work_dir
+    ensure_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _empty(spark, schema):
     return spark.createDataFrame([], schema)
 
@@ -86,18 +94,21 @@ def sync_sales_orders(state: State, responses: DataFrame, now: dt.datetime = DEF
     reconcile lines, refresh repeat flags and build the job messages."""
     nowc = F.lit(now).cast("timestamp_ntz")
     item_run = sync_items(state, responses, now, cfg)
-    items = item_run.state.items
+    items = materialize(item_run.state.items)
     replies = P.order_replies(responses, cfg)
     if orders is not None:
         replies = replies.join(orders.select("number"), "number", "left_semi")
-    valid = replies.filter(F.col("reason").isNull())
-    synced = P.parse_order_headers(responses, cfg, replies=valid)
-    staged = P.explode_order_lines(responses, cfg, replies=valid)
+    headers_all = materialize(P.parse_order_headers(responses, cfg, replies=replies, keep_reason=True))
+    staged_all = materialize(P.explode_order_lines(responses, cfg, replies=replies, keep_reason=True))
+    rejected = materialize(replies.filter(F.col("reason").isNotNull())
+                           .select("number", "key", "reason"))
+    synced = headers_all.filter(F.col("reason").isNull()).drop("reason")
+    staged = staged_all.filter(F.col("reason").isNull()).drop("reason")
     known = items.select(norm_key("code").alias("code")).distinct().withColumn("known", F.lit(True))
-    plan = O.line_plan(synced, staged, State(items, state.documents, state.lines), known)
+    plan = materialize(O.line_plan(synced, staged, State(items, state.documents, state.lines), known))
 
-    documents = _upsert_headers(state.documents,
-                                O.upsert_order_headers(synced, state.documents, now, cfg))
+    documents = materialize(_upsert_headers(state.documents,
+                                            O.upsert_order_headers(synced, state.documents, now, cfg)))
     doc_ids = O.header_ids(documents)
     codes = W.item_ids(items)
 
@@ -144,21 +155,24 @@ def sync_sales_orders(state: State, responses: DataFrame, now: dt.datetime = DEF
 
     synced_docs = documents.join(synced.select(F.col("number").alias("_n")),
                                  norm_key("number") == F.col("_n"), "left_semi")
-    lines = _refresh_flags(stored.unionByName(inserted), synced_docs)
+    lines = materialize(_refresh_flags(stored.unionByName(inserted), synced_docs))
     new_state = State(items, documents, lines)
 
     cand = J.job_candidates(new_state, cfg).join(
         synced_docs.select(F.col("number").alias("_num")), F.col("number") == F.col("_num"),
         "left_semi")
-    outbox = J.build_job_messages(cand, synced, cfg)
+    outbox = materialize(J.build_job_messages(cand, synced, cfg))
 
-    log = (_reply_log(latest_replies(responses, "order").join(
-               replies.select(F.col("number").alias("key_norm")), "key_norm", "left_semi"))
+    attempted = latest_replies(responses, "order")
+    if orders is not None:
+        attempted = attempted.join(orders.select(F.col("number").alias("key_norm")), "key_norm",
+                                   "left_semi")
+    log = (_reply_log(attempted)
            .unionByName(item_run.log)
            .unionByName(outbox.select(nowc.alias("logged_at"), F.col("body").alias("json"),
                                       F.lit("job message to send").alias("comment"),
                                       F.lit("job_put").alias("resource"), "key")))
-    rejects = (replies.filter(F.col("reason").isNotNull())
+    rejects = (rejected
                .select(F.lit("order").alias("resource"), "key",
                        F.lit(None).cast("int").alias("position"), "reason")
                .unionByName(item_run.rejects)
@@ -180,12 +194,13 @@ def sync_work_orders(state: State, responses: DataFrame, now: dt.datetime = DEFA
     parsed = P.parse_jobs(responses, cfg)
     if jobs is not None:
         parsed = parsed.join(jobs.select(F.col("job_no").alias("key_norm")), "key_norm", "left_semi")
-    hjobs = W.header_jobs(responses, cfg, parsed)
-    documents = _upsert_headers(state.documents,
-                                W.upsert_work_order_headers(hjobs, state.documents, now, cfg))
+    parsed = materialize(parsed)
+    hjobs = materialize(W.header_jobs(responses, cfg, parsed))
+    documents = materialize(_upsert_headers(state.documents,
+                                            W.upsert_work_order_headers(hjobs, state.documents, now, cfg)))
     st1 = State(state.items, documents, state.lines)
 
-    reqs = J.component_requirements(responses, cfg, parsed)
+    reqs = materialize(J.component_requirements(responses, cfg, parsed))
     comp_upd = W.update_component_lines(reqs, st1, now, cfg)
     out_upd = W.update_output_location(W.with_recipe(hjobs, responses), st1)
     out_ins = W.insert_output_line(W.with_recipe(J.accepted_jobs(responses, cfg, parsed), responses),
@@ -218,7 +233,7 @@ def sync_work_orders(state: State, responses: DataFrame, now: dt.datetime = DEFA
         F.lit(None).cast("string").alias("comment"), "from_location", "to_location",
         "completed", F.lit(None).cast("boolean").alias("multiple_entries"),
         "audit_date", "audit_user")
-    lines = stored.unionByName(inserted)
+    lines = materialize(stored.unionByName(inserted))
 
     failed_jobs = (latest_replies(responses, "job").filter(~F.col("status").eqNullSafe(200)))
     failed_recipes = (latest_replies(responses, "recipe").filter(~F.col("status").eqNullSafe(200))
