@@ -10,7 +10,7 @@ from ordersync.functions.rules import (
     normalize_order_status, remap_location, week_start,
 )
 from ordersync.functions.json import (
-    int_member_ok_expr, is_integer_kind, is_number_kind, json_kind, member, member_bool,
+    int_member_ok_expr, is_integer_kind, is_number_kind, is_object, json_kind, member, member_bool,
     member_date, member_decimal, member_int, member_text, member_timestamp,
     parse_body,
 )
@@ -19,7 +19,7 @@ __all__ = [
     "concat_text", "left_text", "line_number_int", "norm_key", "trimmed_length",
     "job_quantity", "request_path", "derive_item_active", "derive_job_status",
     "guard_quantity", "is_unactioned", "normalize_order_status", "remap_location",
-    "week_start", "int_member_ok_expr", "is_integer_kind", "is_number_kind", "json_kind", "member",
+    "week_start", "is_object", "int_member_ok_expr", "is_integer_kind", "is_number_kind", "json_kind", "member",
     "member_bool", "member_date", "member_decimal", "member_int", "member_text",
     "member_timestamp", "parse_body",
 ]

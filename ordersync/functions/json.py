@@ -30,18 +30,24 @@ def member(v, path: str) -> Column:
     return F.try_variant_get(_col(v), path, "variant")
 
 
+_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean",
+          "TINYINT": "integer", "SMALLINT": "integer", "INT": "integer", "BIGINT": "integer",
+          "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number", "VOID": "null"}
+
+
 def json_kind(v) -> Column:
     """Coarse JSON kind of a VARIANT: object, array, string, integer, number,
-    boolean or null.  SQL NULL for a missing value."""
-    s = F.schema_of_variant(_col(v))
-    return (F.when(_col(v).isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s.isin(*_INTEGER_TYPES), F.lit("integer"))
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("number"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .otherwise(F.lit("null")))
+    boolean or null.  SQL NULL for a missing value.  The value's type name is
+    computed once and looked up."""
+    kinds = F.create_map(*[F.lit(x) for kv in _KINDS.items() for x in kv])
+    prefix = F.regexp_extract(F.schema_of_variant(_col(v)), "^[A-Z]+", 0)
+    return F.try_element_at(kinds, prefix)
+
+
+def is_object(v) -> Column:
+    """True for a JSON object.  A cast to an empty struct is far cheaper than
+    rendering the value's schema, which walks the whole nested value."""
+    return F.try_variant_get(_col(v), "$", "struct<>").isNotNull()
 
 
 def is_number_kind(kind) -> Column:

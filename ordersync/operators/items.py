@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import json_kind, member_text, norm_key
+from ordersync.functions import is_object, json_kind, member_text, norm_key
 from ordersync.operators import payloads as P
 from ordersync.operators.relational import assign_ids, max_id
 from ordersync.operators.replies import latest_replies
@@ -23,7 +23,7 @@ def item_reply_status(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> D
     rep = P.stock_item_replies(responses)
     code = member_text("si", "$.stock_code", cfg.item_parse_widths["stock_code"])
     verdict = (F.when(~F.col("status").eqNullSafe(200), F.lit("failed"))
-               .when(~json_kind("si").eqNullSafe("object") | code.isNull(), F.lit("invalid"))
+               .when(~is_object("si") | code.isNull(), F.lit("invalid"))
                .otherwise(F.lit("applied")))
     return rep.select("key_norm", "key", "status", "body", "received_at",
                       verdict.alias("verdict"), norm_key(code).alias("code_norm"))

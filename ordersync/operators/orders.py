@@ -132,8 +132,14 @@ def line_plan(synced: DataFrame, staged: DataFrame, state: State,
 
 
 def plan_for(responses: DataFrame, state: State, cfg: SyncConfig = SyncConfig()) -> DataFrame:
-    """:func:`line_plan` over the replies and state as landed."""
+    """:func:`line_plan` over the replies and state as landed.  The parsed
+    orders feed several branches of the plan, so they are computed once and
+    checkpointed (reliably, in the shared checkpoint folder)."""
+    from ordersync.session import ensure_work_dir
+    ensure_work_dir(responses.sparkSession)
     _, synced, staged = order_inputs(responses, cfg)
+    synced = synced.checkpoint(eager=True)
+    staged = staged.checkpoint(eager=True)
     known = known_codes(state.items, P.parse_stock_items(responses, cfg))
     return line_plan(synced, staged, state, known)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordersync.config import SyncConfig
 from ordersync.functions import (
+    is_object,
     int_member_ok_expr, is_number_kind, json_kind, left_text, member, member_bool,
     member_date, member_decimal, member_int, member_text, member_timestamp,
     norm_key, normalize_order_status, parse_body, trimmed_length,
@@ -72,7 +73,7 @@ def parse_stock_items(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> D
     act_text = F.try_variant_get(act, "$", "string")
     active = (json_kind(act).isin("string", "boolean") & (F.upper(act_text) == "TRUE"))
     return (stock_item_replies(responses)
-            .filter((F.col("status") == 200) & (json_kind("si") == "object"))
+            .filter((F.col("status") == 200) & (is_object("si")))
             .select("key_norm",
                     member_text("si", "$.stock_code", w["stock_code"]).alias("stock_code"),
                     member_text("si", "$.stock_description", w["stock_description"]).alias("stock_description"),
@@ -128,7 +129,7 @@ def order_replies(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataF
                 | (trimmed_length("key") > cfg.order_number_width)
                 | F.exists(lines, lambda e: _line_overflow(e, cfg)))
     reason = (F.when(F.col("v").isNull(), F.lit("not_json"))
-              .when(~json_kind("o").eqNullSafe("object"), F.lit("no_order"))
+              .when(~is_object("o"), F.lit("no_order"))
               .when(F.exists(lines, _line_bad_type), F.lit("bad_type"))
               .when(overflow, F.lit("overflow")))
     return df.select("number", "key", "received_at", "o", "lines", reason.alias("reason"))
@@ -215,7 +216,7 @@ def parse_jobs(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFram
     w = cfg.job_parse_widths
     latest = latest_ok(responses, "job")
     df = latest.select("key_norm", member(parse_body("body"), "$.job").alias("j"))
-    return (df.filter(json_kind("j") == "object")
+    return (df.filter(is_object("j"))
             .select("key_norm",
                     member_text("j", "$.job_no", w["job_no"]).alias("job_no"),
                     member_text("j", "$.job_description", w["job_description"]).alias("job_description"),
@@ -234,7 +235,7 @@ def recipe_replies(responses: DataFrame) -> DataFrame:
     latest = latest_ok(responses, "recipe")
     df = latest.select(F.col("key_norm").alias("finished_code"),
                        member(parse_body("body"), "$.stock_recipe").alias("r"))
-    return (df.filter(json_kind("r") == "object")
+    return (df.filter(is_object("r"))
             .select("finished_code",
                     member_decimal("r", "$.recipe_yield", 19, 3).alias("recipe_yield"),
                     F.try_variant_get("r", "$.recipe_lines", "array<variant>").alias("lines")))

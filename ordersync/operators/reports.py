@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersync.config import SyncConfig
 from ordersync.functions import (
+    is_object,
     json_kind, member, member_decimal, member_int, member_text, norm_key, parse_body, week_start,
 )
 from ordersync.operators import payloads as P
@@ -133,7 +134,7 @@ def order_line_changes(responses: DataFrame, cfg: SyncConfig = SyncConfig()) ->
             .filter((F.col("resource") == "order") & (F.col("status") == 200))
             .select(F.col("key_norm").alias("number"), "received_at", "body", "key", "status_text",
                     member(parse_body("body"), "$.order").alias("o"))
-            .filter(json_kind("o") == "object"))
+            .filter(is_object("o")))
     w = Window.partitionBy("number").orderBy("received_at", "body", "key", "status_text")
     versions = rows.select("number", F.row_number().over(w).cast("int").alias("version"),
                            F.try_variant_get("o", "$.order_lines", "array<variant>").alias("lines"))

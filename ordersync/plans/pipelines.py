@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import json_kind, member, parse_body
+from ordersync.functions import is_object, json_kind, member, parse_body
 from ordersync.operators import jobs as J
 from ordersync.operators import orders as O
 from ordersync.operators import payloads as P
@@ -152,7 +152,7 @@ def order_versions(responses: DataFrame) -> DataFrame:
     order received (ties: greater body later)."""
     rows = (with_key_norm(distinct_replies(responses))
             .filter((F.col("resource") == "order") & (F.col("status") == 200))
-            .filter(json_kind(member(parse_body("body"), "$.order")) == "object"))
+            .filter(is_object(member(parse_body("body"), "$.order"))))
     w = Window.partitionBy("key_norm").orderBy("received_at", "body", "key", "status_text")
     return rows.withColumn("version", F.row_number().over(w))
 
