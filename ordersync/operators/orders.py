@@ -40,12 +40,17 @@ def known_codes(items: DataFrame, stock_items: DataFrame | None) -> DataFrame:
     return codes.distinct().withColumn("known", F.lit(True))
 
 
-def order_inputs(responses: DataFrame, cfg: SyncConfig = SyncConfig()):
-    """Validated order replies, the synced orders and their staged lines."""
-    replies = P.order_replies(responses, cfg)
-    synced = P.parse_order_headers(responses, cfg, replies=replies.filter(F.col("reason").isNull()))
-    staged = P.explode_order_lines(responses, cfg, replies=replies.filter(F.col("reason").isNull()))
-    return replies, synced, staged
+def order_inputs(responses: DataFrame, cfg: SyncConfig = SyncConfig(), materialize: bool = False):
+    """Parsed order payloads, the synced orders (valid payloads) and their
+    staged lines.  With ``materialize`` the payloads are parsed once and
+    checkpointed, since both outputs read them."""
+    payloads = P.order_payloads(responses, cfg)
+    if materialize:
+        from ordersync.session import ensure_work_dir
+        ensure_work_dir(responses.sparkSession)
+        payloads = payloads.checkpoint(eager=True)
+    valid = payloads.filter(F.col("reason").isNull())
+    return payloads, P.headers_of(valid), P.lines_of(valid)
 
 
 def line_plan(synced: DataFrame, staged: DataFrame, state: State,
@@ -133,13 +138,9 @@ def line_plan(synced: DataFrame, staged: DataFrame, state: State,
 
 def plan_for(responses: DataFrame, state: State, cfg: SyncConfig = SyncConfig()) -> DataFrame:
     """:func:`line_plan` over the replies and state as landed.  The parsed
-    orders feed several branches of the plan, so they are computed once and
+    orders feed several branches of the plan, so they are parsed once and
     checkpointed (reliably, in the shared checkpoint folder)."""
-    from ordersync.session import ensure_work_dir
-    ensure_work_dir(responses.sparkSession)
-    _, synced, staged = order_inputs(responses, cfg)
-    synced = synced.checkpoint(eager=True)
-    staged = staged.checkpoint(eager=True)
+    _, synced, staged = order_inputs(responses, cfg, materialize=True)
     known = known_codes(state.items, P.parse_stock_items(responses, cfg))
     return line_plan(synced, staged, state, known)
 

@@ -156,33 +156,63 @@ def _header_columns(cfg: SyncConfig) -> list:
     ]
 
 
+HEADER_FIELDS = ["customer_account_code", "customer_name", "customer_branch_code", "status",
+                 "warehouse_code", "due_date", "document_date", "line_count"]
+LINE_FIELDS = ["position", "line_no", "warehouse", "measure", "stock_code", "description", "ordered"]
+
+
+def _typed_line(cfg: SyncConfig):
+    w = cfg.line_parse_widths
+
+    def typed(e, i):
+        return F.struct(i.cast("int").alias("position"),
+                        member_int(e, "$.line_no").alias("line_no"),
+                        member_text(e, "$.warehouse", w["warehouse"]).alias("warehouse"),
+                        member_text(e, "$.measure", w["measure"]).alias("measure"),
+                        member_text(e, "$.stock_code", w["stock_code"]).alias("stock_code"),
+                        member_text(e, "$.description", w["description"]).alias("description"),
+                        member_decimal(e, "$.ordered", 19, 5).alias("ordered"))
+    return typed
+
+
+def order_payloads(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
+                   replies: DataFrame | None = None) -> DataFrame:
+    """Every latest successful order reply parsed once into typed columns:
+    number, key, received_at, reason, the header fields and ``staged``, the
+    order lines as an array of typed structs.  Headers, staged lines and
+    reject reasons are all projections of this one pass over the JSON."""
+    rep = replies if replies is not None else order_replies(responses, cfg)
+    return rep.select("number", "key", "received_at", "reason", *_header_columns(cfg),
+                      F.transform("lines", _typed_line(cfg)).alias("staged"))
+
+
+def _stageable(payloads: DataFrame) -> DataFrame:
+    return payloads.filter(F.col("reason").isNull() | F.col("reason").isin("bad_type", "overflow"))
+
+
+def headers_of(payloads: DataFrame, keep_reason: bool = False) -> DataFrame:
+    extra = ["reason"] if keep_reason else []
+    return _stageable(payloads).select("number", *HEADER_FIELDS, *extra)
+
+
+def lines_of(payloads: DataFrame, keep_reason: bool = False) -> DataFrame:
+    extra = ["reason"] if keep_reason else []
+    return (_stageable(payloads).select("number", *extra, F.inline("staged"))
+            .select("number", *LINE_FIELDS, *extra))
+
+
 def parse_order_headers(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
                         replies: DataFrame | None = None, keep_reason: bool = False) -> DataFrame:
     """One typed header row per order whose latest successful reply holds a
     ``$.order`` object, with its normalised status."""
-    rep = replies if replies is not None else order_replies(responses, cfg)
-    rep = rep.filter(F.col("reason").isNull() | F.col("reason").isin("bad_type", "overflow"))
-    extra = ["reason"] if keep_reason else []
-    return rep.select("number", *_header_columns(cfg), *extra)
+    return headers_of(order_payloads(responses, cfg, replies), keep_reason)
 
 
 def explode_order_lines(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
                         replies: DataFrame | None = None, keep_reason: bool = False) -> DataFrame:
     """One typed row per element of ``$.order.order_lines`` of the latest
     successful order replies.  Repeated and NULL line numbers are kept."""
-    rep = replies if replies is not None else order_replies(responses, cfg)
-    rep = rep.filter(F.col("reason").isNull() | F.col("reason").isin("bad_type", "overflow"))
-    w = cfg.line_parse_widths
-    extra = ["reason"] if keep_reason else []
-    return (rep.select("number", *extra, F.posexplode("lines").alias("position", "e"))
-            .select("number", F.col("position").cast("int"),
-                    member_int("e", "$.line_no").alias("line_no"),
-                    member_text("e", "$.warehouse", w["warehouse"]).alias("warehouse"),
-                    member_text("e", "$.measure", w["measure"]).alias("measure"),
-                    member_text("e", "$.stock_code", w["stock_code"]).alias("stock_code"),
-                    member_text("e", "$.description", w["description"]).alias("description"),
-                    member_decimal("e", "$.ordered", 19, 5).alias("ordered"),
-                    *extra))
+    return lines_of(order_payloads(responses, cfg, replies), keep_reason)
 
 
 def width_violations(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:

@@ -18,21 +18,25 @@ def assign_ids(rows: DataFrame, order_cols: list[str], base: int,
 
     ``order_cols`` must identify a row.  The result depends only on the
     rows, never on partitioning: rows are range-partitioned on the order
-    columns (a distributed sort), each range partition counts its rows, the
-    running offsets of those counts (one row per partition, a checked small
-    table) are broadcast, and each row adds its rank within its partition.
-    The partitioned rows are checkpointed so both uses see the same ranges.
+    columns (a distributed sort), each range partition counts its rows, and
+    the running offsets of those counts - one number per partition, a
+    bounded list - are broadcast back so each row adds its rank within its
+    partition.  The partitioned rows are checkpointed so both uses see the
+    same ranges.
     """
+    spark = rows.sparkSession
     ranged = (rows.repartitionByRange(*order_cols)
               .withColumn("_pid", F.spark_partition_id()))
     ranged = ranged.checkpoint(eager=True)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    counts = sorted((r["_pid"], r["_n"]) for r in
+                    ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    off = spark.createDataFrame(offsets, "_pid int, _off long")
     rank = F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols))
-    return (ranged.join(F.broadcast(offsets), "_pid")
+    return (ranged.join(F.broadcast(off), "_pid")
             .withColumn(id_col, (F.lit(base) + F.col("_off") + rank).cast("long"))
             .drop("_pid", "_off"))
 

@@ -24,6 +24,7 @@ from ordersync.operators import replies as R
 from ordersync.operators import reports as RP
 from ordersync.operators import work_orders as W
 from ordersync.operators.classifier import item_category_classifier as _classify
+from ordersync.plans.sync import materialize
 from ordersync.sources import tables as T
 from ordersync.sources.logs import payload_log_rows
 
@@ -236,8 +237,13 @@ def update_output_location(spark, data_dir):
     return W.update_output_location(jobs, _state(spark, data_dir))
 
 
+def _requirements(resp):
+    # feeds several joins; computed once and checkpointed
+    return materialize(J.component_requirements(resp, CFG))
+
+
 def _output_lines(resp, state):
-    jobs = W.with_recipe(J.accepted_jobs(resp, CFG), resp)
+    jobs = materialize(W.with_recipe(J.accepted_jobs(resp, CFG), resp))
     return W.insert_output_line(jobs, state, DEFAULT_NOW, CFG)
 
 
@@ -247,14 +253,13 @@ def insert_output_line(spark, data_dir):
 
 def update_component_lines(spark, data_dir):
     resp = _resp(spark, data_dir)
-    return W.update_component_lines(J.component_requirements(resp, CFG),
-                                    _state(spark, data_dir), DEFAULT_NOW, CFG)
+    return W.update_component_lines(_requirements(resp), _state(spark, data_dir), DEFAULT_NOW, CFG)
 
 
 def insert_component_lines(spark, data_dir):
     resp, state = _resp(spark, data_dir), _state(spark, data_dir)
-    return W.insert_component_lines(J.component_requirements(resp, CFG), state,
-                                    _output_lines(resp, state), DEFAULT_NOW, CFG)
+    return W.insert_component_lines(_requirements(resp), state,
+                                    materialize(_output_lines(resp, state)), DEFAULT_NOW, CFG)
 
 
 def max_line_number(spark, data_dir):
@@ -291,13 +296,14 @@ def item_category_classifier(spark, data_dir):
 
 def open_orders_in_range(spark, data_dir):
     resp = _resp(spark, data_dir)
-    return RP.open_orders_in_range(P.parse_order_headers(resp, CFG), P.explode_order_lines(resp, CFG),
-                                   RANGE_START, RANGE_END)
+    payloads = materialize(P.order_payloads(resp, CFG))
+    return RP.open_orders_in_range(P.headers_of(payloads), P.lines_of(payloads), RANGE_START, RANGE_END)
 
 
 def customer_order_summary(spark, data_dir):
     resp = _resp(spark, data_dir)
-    return RP.customer_order_summary(P.parse_order_headers(resp, CFG), P.explode_order_lines(resp, CFG))
+    payloads = materialize(P.order_payloads(resp, CFG))
+    return RP.customer_order_summary(P.headers_of(payloads), P.lines_of(payloads))
 
 
 def open_order_backlog(spark, data_dir):

@@ -98,12 +98,11 @@ def sync_sales_orders(state: State, responses: DataFrame, now: dt.datetime = DEF
     replies = P.order_replies(responses, cfg)
     if orders is not None:
         replies = replies.join(orders.select("number"), "number", "left_semi")
-    headers_all = materialize(P.parse_order_headers(responses, cfg, replies=replies, keep_reason=True))
-    staged_all = materialize(P.explode_order_lines(responses, cfg, replies=replies, keep_reason=True))
-    rejected = materialize(replies.filter(F.col("reason").isNotNull())
-                           .select("number", "key", "reason"))
-    synced = headers_all.filter(F.col("reason").isNull()).drop("reason")
-    staged = staged_all.filter(F.col("reason").isNull()).drop("reason")
+    payloads = materialize(P.order_payloads(responses, cfg, replies))
+    rejected = payloads.filter(F.col("reason").isNotNull()).select("number", "key", "reason")
+    valid = payloads.filter(F.col("reason").isNull())
+    synced = P.headers_of(valid)
+    staged = P.lines_of(valid)
     known = items.select(norm_key("code").alias("code")).distinct().withColumn("known", F.lit(True))
     plan = materialize(O.line_plan(synced, staged, State(items, state.documents, state.lines), known))
 
