@@ -18,6 +18,7 @@ from ordersync.functions import (
     json_kind, member, member_decimal, member_int, member_text, norm_key, parse_body, week_start,
 )
 from ordersync.operators import payloads as P
+from ordersync.operators.relational import group_rank
 from ordersync.operators.replies import acknowledged_jobs, distinct_replies, latest_replies, with_key_norm
 from ordersync.sources.tables import State
 
@@ -135,9 +136,13 @@ def order_line_changes(responses: DataFrame, cfg: SyncConfig = SyncConfig()) ->
             .select(F.col("key_norm").alias("number"), "received_at", "body", "key", "status_text",
                     member(parse_body("body"), "$.order").alias("o"))
             .filter(is_object("o")))
-    w = Window.partitionBy("number").orderBy("received_at", "body", "key", "status_text")
-    versions = rows.select("number", F.row_number().over(w).cast("int").alias("version"),
-                           F.try_variant_get("o", "$.order_lines", "array<variant>").alias("lines"))
+    # version numbers per order, ranked without putting an order in one task;
+    # the reply columns order it and identify the row (rows are distinct)
+    versions = (group_rank(rows.select("number", "received_at", "body", "key", "status_text"),
+                           ["number"], ["received_at", "body", "key", "status_text"], "version")
+                .select("number", "version",
+                        F.try_variant_get(member(parse_body("body"), "$.order"), "$.order_lines",
+                                          "array<variant>").alias("lines")))
     lines = (versions.select("number", "version", F.posexplode("lines").alias("position", "e"))
              .select("number", "version", "position",
                      member_int("e", "$.line_no").alias("line_no"),

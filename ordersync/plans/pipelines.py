@@ -21,6 +21,7 @@ from ordersync.operators import jobs as J
 from ordersync.operators import orders as O
 from ordersync.operators import payloads as P
 from ordersync.operators import reports as RP
+from ordersync.operators.relational import group_rank
 from ordersync.operators.replies import acknowledged_jobs, distinct_replies, with_key_norm
 from ordersync.plans import sync as S
 from ordersync.sources import tables as T
@@ -153,8 +154,7 @@ def order_versions(responses: DataFrame) -> DataFrame:
     rows = (with_key_norm(distinct_replies(responses))
             .filter((F.col("resource") == "order") & (F.col("status") == 200))
             .filter(is_object(member(parse_body("body"), "$.order"))))
-    w = Window.partitionBy("key_norm").orderBy("received_at", "body", "key", "status_text")
-    return rows.withColumn("version", F.row_number().over(w))
+    return group_rank(rows, ["key_norm"], ["received_at", "body", "key", "status_text"], "version")
 
 
 def replay_order_history(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
