@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import is_object, json_kind, member_text, norm_key
+from ordersync.functions import is_object, member_text, norm_key
 from ordersync.operators import payloads as P
 from ordersync.operators.relational import assign_ids, max_id
-from ordersync.operators.replies import latest_replies
 
 ITEM_COLUMNS = ["id", "code", "formatted_code", "description", "uom", "category", "type",
                 "erp_id", "is_active", "audit_date", "audit_user"]

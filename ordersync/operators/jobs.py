@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordersync.config import SyncConfig
 from ordersync.functions import concat_text, job_quantity, left_text, member_decimal, norm_key, parse_body, request_path
 from ordersync.operators import payloads as P
-from ordersync.operators.replies import acknowledged_jobs, latest_ok, latest_replies
+from ordersync.operators.replies import acknowledged_jobs, latest_replies
 from ordersync.sources.tables import State
 
 

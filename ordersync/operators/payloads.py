@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordersync.config import SyncConfig
 from ordersync.functions import (
     is_object,
-    int_member_ok_expr, is_number_kind, json_kind, left_text, member, member_bool,
+    int_member_ok_expr, is_number_kind, json_kind, member, member_bool,
     member_date, member_decimal, member_int, member_text, member_timestamp,
     norm_key, normalize_order_status, parse_body, trimmed_length,
 )

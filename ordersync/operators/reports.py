@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersync.config import SyncConfig
 from ordersync.functions import (
     is_object,
-    json_kind, member, member_decimal, member_int, member_text, norm_key, parse_body, week_start,
+    member, member_decimal, member_int, member_text, norm_key, parse_body, week_start,
 )
 from ordersync.operators import payloads as P
 from ordersync.operators.relational import group_rank

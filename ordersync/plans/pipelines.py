@@ -12,13 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import is_object, json_kind, member, parse_body
-from ordersync.operators import jobs as J
-from ordersync.operators import orders as O
+from ordersync.functions import is_object, member, parse_body
 from ordersync.operators import payloads as P
 from ordersync.operators import reports as RP
 from ordersync.operators.relational import group_rank

@@ -2,7 +2,6 @@
 the same rows as the batch queries over the whole table, and a restart from
 the checkpoint adds nothing."""
 
-import os
 import tempfile
 
 import pytest
