@@ -64,3 +64,11 @@ class SyncConfig:
         "job_no": 30, "job_description": 100,
     })
     recipe_code_width: int = 50
+    # ERP request paths per resource (the key is appended, URL-encoded).
+    request_paths: dict = field(default_factory=lambda: {
+        "report": "/Report/",
+        "order": "/Sales%20Order/",
+        "item": "/Stock%20Item/",
+        "job": "/Job/",
+        "recipe": "/Stock%20Recipe/",
+    })

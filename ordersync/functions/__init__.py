@@ -6,7 +6,7 @@ from ordersync.functions.text import (
     job_quantity, request_path,
 )
 from ordersync.functions.rules import (
-    derive_item_active, derive_job_status, guard_quantity, is_unactioned,
+    default_zero, derive_item_active, derive_job_status, guard_quantity, is_manufactured, is_unactioned,
     normalize_order_status, remap_location, week_start,
 )
 from ordersync.functions.json import (
@@ -16,7 +16,7 @@ from ordersync.functions.json import (
 )
 
 __all__ = [
-    "concat_text", "left_text", "line_number_int", "norm_key", "trimmed_length",
+    "default_zero", "is_manufactured", "concat_text", "left_text", "line_number_int", "norm_key", "trimmed_length",
     "job_quantity", "request_path", "derive_item_active", "derive_job_status",
     "guard_quantity", "is_unactioned", "normalize_order_status", "remap_location",
     "week_start", "is_object", "int_member_ok_expr", "is_integer_kind", "is_number_kind", "json_kind", "member",

@@ -54,3 +54,13 @@ def guard_quantity(old, new, actioned) -> Column:
 def week_start(d) -> Column:
     """Monday on or before a date."""
     return F.date_trunc("week", _col(d)).cast("date")
+
+
+def default_zero(c) -> Column:
+    """A missing number counts as 0."""
+    return F.coalesce(_col(c), F.lit(0))
+
+
+def is_manufactured(category, cfg: SyncConfig = SyncConfig()) -> Column:
+    """Items of these categories are made to order and get a manufacturing job."""
+    return _col(category).isin(*cfg.manufactured_categories)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersync.config import SyncConfig
-from ordersync.functions import concat_text, job_quantity, left_text, member_decimal, norm_key, parse_body, request_path
+from ordersync.functions import is_manufactured, concat_text, job_quantity, left_text, member_decimal, norm_key, parse_body, request_path
 from ordersync.operators import payloads as P
 from ordersync.operators.replies import acknowledged_jobs, latest_replies
 from ordersync.sources.tables import State
@@ -18,7 +18,7 @@ def job_candidates(state: State, cfg: SyncConfig = SyncConfig()) -> DataFrame:
     whatever the order status, action quantity or item activity."""
     heads = (state.documents.filter(F.col("type") == "ORDER")
              .select(F.col("id").alias("document_id"), "number", "due_date"))
-    items = (state.items.filter(F.col("category").isin(*cfg.manufactured_categories))
+    items = (state.items.filter(is_manufactured("category", cfg))
              .select(F.col("id").alias("item_id"), F.col("code").alias("item_code")))
     return (state.lines.join(heads, "document_id").join(items, "item_id")
             .select(F.col("id").alias("line_id"),

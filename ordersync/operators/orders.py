@@ -262,3 +262,11 @@ def refresh_multiple_entries(lines: DataFrame) -> DataFrame:
     changed = F.coalesce(new != F.col("multiple_entries"), F.lit(True))
     return flagged.select("id", "document_id", "item_id", new.alias("multiple_entries"),
                           changed.alias("changed"))
+
+
+def line_action_summary(plan: DataFrame, synced: DataFrame) -> DataFrame:
+    """Run report of the sales-order sync: lines and orders per action and
+    order status (the status the ERP reports for the order)."""
+    return (plan.join(synced.select("number", "status"), "number")
+            .groupBy("status", "action")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("number").alias("orders")))

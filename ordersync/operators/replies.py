@@ -51,7 +51,14 @@ def latest_replies(responses: DataFrame, resource: str | None = None,
 
 def latest_ok(responses: DataFrame, resource: str) -> DataFrame:
     """Latest replies of a resource whose status is 200."""
-    return latest_replies(responses, resource).filter(F.col("status") == 200)
+    return split_by_status(latest_replies(responses, resource))[0]
+
+
+def split_by_status(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replies that proceed (status 200) and those that change nothing
+    (any other status, including 201 and NULL)."""
+    ok = F.col("status").eqNullSafe(200)
+    return replies.filter(ok), replies.filter(~ok)
 
 
 def distinct_replies(responses: DataFrame) -> DataFrame:

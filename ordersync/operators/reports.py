@@ -62,6 +62,14 @@ def unresolved_item_codes(lines: DataFrame, known: DataFrame, responses: DataFra
             .join(last, "code", "left"))
 
 
+def request_paths(requests: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
+    """Add the ERP request path (``GET``) for each planned ``(resource, key)``."""
+    prefix = F.create_map(*[F.lit(x) for kv in cfg.request_paths.items() for x in kv])
+    return requests.select("resource", "key", F.lit("GET").alias("method"),
+                           F.concat(F.try_element_at(prefix, F.col("resource")),
+                                    F.regexp_replace(F.url_encode("key"), r"\+", "%20")).alias("path"))
+
+
 def plan_requests(responses: DataFrame, documents: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
     """The next fetches: new orders, their items, accepted jobs and their recipes."""
     fresh = new_orders(P.distinct_references(P.parse_order_report(responses), cfg), documents)

@@ -122,6 +122,13 @@ def _plan(spark, data_dir):
     return O.plan_for(_resp(spark, data_dir), _state(spark, data_dir), CFG)
 
 
+def line_action_summary(spark, data_dir):
+    resp, state = _resp(spark, data_dir), _state(spark, data_dir)
+    _, synced, staged = O.order_inputs(resp, CFG, materialize=True)
+    known = O.known_codes(state.items, P.parse_stock_items(resp, CFG))
+    return O.line_action_summary(O.line_plan(synced, staged, state, known), synced)
+
+
 def reconcile_order_lines(spark, data_dir):
     return O.reconcile_order_lines(_plan(spark, data_dir))
 

@@ -66,6 +66,7 @@ QUERIES = {
     "heavy_hitter_keys": q.heavy_hitter_keys,
     "plan_requests": q.plan_requests,
     "publish_state": pl.publish_state,
+    "line_action_summary": q.line_action_summary,
     "stream_latest_responses": st.stream_latest_responses,
     "stream_acknowledged_jobs": st.stream_acknowledged_jobs,
     "stream_failure_counts": st.stream_failure_counts,
