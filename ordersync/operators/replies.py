@@ -62,21 +62,33 @@ def split_by_status(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def distinct_replies(responses: DataFrame) -> DataFrame:
-    """Rows identical in every column count once."""
+    """Rows identical in every column count once (for outputs that need the
+    rows themselves; counts use :func:`fingerprint` instead)."""
     return responses.select(*REPLY_COLUMNS).dropDuplicates()
 
 
+def fingerprint(*cols) -> F.Column:
+    """A 128-bit fingerprint of the values (two seeded xxhash64 values over
+    the columns and their NULL flags), so that distinct rows can be counted
+    by shuffling 16 bytes instead of the rows and their bodies."""
+    parts = [F.col(c).isNull() for c in cols] + [F.col(c) for c in cols]
+    return F.struct(F.xxhash64(F.lit(17), *parts).alias("a"), F.xxhash64(F.lit(91), *parts).alias("b"))
+
+
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Newest reply per resource and normalised key, with ``replies``, the
     number of distinct landed rows for that key.
 
-    Rows are first deduplicated (map-side, then one shuffle on the full row,
-    which spreads a hot key over all partitions); the per-key winner and
-    count are then a partial aggregate.
+    The winner is a partial (map-side) aggregate over the raw rows, so a hot
+    key ships one row per map partition.  Distinct rows are counted on row
+    fingerprints: the shuffle that deduplicates them spreads every key over
+    all partitions and carries no bodies.
     """
-    rows = with_key_norm(distinct_replies(responses))
-    return (rows.groupBy("resource", "key_norm")
-            .agg(_winner_struct(), F.count(F.lit(1)).alias("replies"))
+    rows = with_key_norm(responses)
+    winners = rows.groupBy("resource", "key_norm").agg(_winner_struct())
+    counts = (rows.select("resource", "key_norm", fingerprint(*REPLY_COLUMNS).alias("fp"))
+              .distinct().groupBy("resource", "key_norm").agg(F.count(F.lit(1)).alias("replies")))
+    return (winners.join(counts, ["resource", "key_norm"])
             .select("resource", "key_norm", "w.key", "w.status", "w.status_text",
                     "w.body", "w.received_at", "replies"))
 

@@ -19,7 +19,9 @@ from ordersync.functions import (
 )
 from ordersync.operators import payloads as P
 from ordersync.operators.relational import group_rank
-from ordersync.operators.replies import acknowledged_jobs, distinct_replies, latest_replies, with_key_norm
+from ordersync.operators.replies import (
+    REPLY_COLUMNS, acknowledged_jobs, distinct_replies, fingerprint, latest_replies, with_key_norm,
+)
 from ordersync.sources.tables import State
 
 
@@ -183,10 +185,13 @@ def order_line_changes(responses: DataFrame, cfg: SyncConfig = SyncConfig()) ->
 # --- integration health -------------------------------------------------------------------
 
 def fetch_failure_rates(responses: DataFrame) -> DataFrame:
-    """Daily replies, failures and failure share per resource."""
+    """Daily replies, failures and failure share per resource.  Identical
+    rows count once; they are recognised by fingerprint, not by shuffling
+    whole rows."""
     failed = ~F.col("status").eqNullSafe(200)
-    return (distinct_replies(responses)
-            .groupBy("resource", F.to_date("received_at").alias("day"))
+    return (responses.select("resource", "status", F.to_date("received_at").alias("day"),
+                             fingerprint(*REPLY_COLUMNS).alias("fp")).distinct()
+            .groupBy("resource", "day")
             .agg(F.count(F.lit(1)).alias("replies"),
                  F.count(F.when(failed, 1)).alias("failed"),
                  F.count(F.when(F.col("status").isNull(), 1)).alias("null_status"))
@@ -194,11 +199,17 @@ def fetch_failure_rates(responses: DataFrame) -> DataFrame:
 
 
 def refetch_waste(responses: DataFrame) -> DataFrame:
-    """Keys fetched more than once, and how often the answer actually changed."""
-    return (with_key_norm(distinct_replies(responses))
-            .groupBy("resource", "key_norm")
+    """Keys fetched more than once, and how often the answer actually changed.
+    Rows and bodies are compared by fingerprint, so no body is shuffled."""
+    rows = (with_key_norm(responses)
+            .select("resource", "key_norm", "received_at",
+                    F.when((F.col("status") == 200) & F.col("body").isNotNull(),
+                           fingerprint("body")).alias("body_fp"),
+                    fingerprint(*REPLY_COLUMNS).alias("fp"))
+            .distinct())
+    return (rows.groupBy("resource", "key_norm")
             .agg(F.count(F.lit(1)).alias("fetches"),
-                 F.count_distinct(F.when(F.col("status") == 200, F.col("body"))).alias("distinct_bodies"),
+                 F.count_distinct("body_fp").alias("distinct_bodies"),
                  F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
             .filter(F.col("fetches") > 1))
 
