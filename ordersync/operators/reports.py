@@ -215,11 +215,18 @@ def refetch_waste(responses: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_keys(responses: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Keys holding more than ``threshold`` of all reply rows (exact counts from
-    one partial aggregate; the total is one scalar)."""
-    total = responses.count()
-    counts = (with_key_norm(responses).groupBy("resource", "key_norm")
-              .agg(F.count(F.lit(1)).alias("estimate")))
+    """Keys holding more than ``threshold`` of all reply rows.
+
+    One pass over the replies: exact per-key counts from a partial aggregate
+    (checkpointed), the total summed from those counts, then a filter.
+    Exact counts are within any approximation bound.
+    """
+    from ordersync.session import ensure_work_dir
+    ensure_work_dir(responses.sparkSession)
+    keyed = responses.withColumn("key_norm", norm_key("key"))
+    counts = (keyed.groupBy("resource", "key_norm").agg(F.count(F.lit(1)).alias("estimate"))
+              .checkpoint(eager=True))
+    total = counts.agg(F.sum("estimate")).first()[0] or 0
     return (counts.filter(F.col("estimate") > F.lit(threshold * total))
             .withColumn("share", F.col("estimate") / F.lit(float(max(total, 1)))))
 
