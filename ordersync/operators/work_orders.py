@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
 from ordersync.functions import derive_job_status, guard_quantity, line_number_int, norm_key, trimmed_length
 from ordersync.operators import payloads as P
 from ordersync.operators.jobs import accepted_jobs
-from ordersync.operators.relational import group_rank
 from ordersync.operators.replies import latest_replies
 from ordersync.sources.tables import State
 
@@ -164,9 +163,11 @@ def insert_component_lines(requirements: DataFrame, state: State, output_lines:
     on_order = existing.select("job_no", "item_id").distinct().withColumn("_on", F.lit(True))
     new = (comps.join(facts, "job_no", "left").join(on_order, ["job_no", "item_id"], "left")
            .filter(~F.coalesce("null_item", F.lit(False)) & F.col("_on").isNull()))
-    new = group_rank(new, ["job_no"], ["item_id", "position"], "_rank")
+    # a job's new lines come from one recipe, so this window's groups are
+    # bounded by recipe size
+    rank = F.row_number().over(Window.partitionBy("job_no").orderBy("item_id", "position"))
     return new.select(F.col("job_no").alias("number"), "position",
-                      (F.coalesce("max_line", F.lit(0)) + F.col("_rank")).cast("string").alias("line_number"),
+                      (F.coalesce("max_line", F.lit(0)) + rank).cast("string").alias("line_number"),
                       F.lit("INPUT").alias("type"), "item_id",
                       F.col("required").alias("qty"),
                       F.col("warehouse_code").alias("from_location"),
