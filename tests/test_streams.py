@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ordersync.operators import payloads as P
 from ordersync.operators import replies as R
 from ordersync.plans import sync as S
 from ordersync.sources import tables as T
@@ -82,3 +83,23 @@ def test_new_order_admission_stream(spark, landed):
     whole = ST._admission(R.latest_responses(resp), T.read_table(spark, landed, "doc_headers"),
                           spark.createDataFrame([], "number string"))
     assert {r["number"] for r in whole.collect()} <= set(numbers)
+
+
+def test_stream_sync_admits_each_order_once(spark, landed):
+    root = fresh_root()
+    ST.stream_sync(spark, landed, max_files=2, root=root)
+    admitted = ST.read_all(spark, root, "admitted", "number string, batch_id bigint")
+    numbers = [r["number"] for r in admitted.collect()]
+    assert numbers and len(numbers) == len(set(numbers))
+    state = ST.read_latest_version(spark, root)
+    heads = {r["n"] for r in state["doc_headers"].select(F.upper(F.rtrim("number")).alias("n")).collect()}
+    stored = {r["n"] for r in T.read_table(spark, landed, "doc_headers")
+              .select(F.upper(F.rtrim("number")).alias("n")).collect()}
+    # every admitted order with lines now has a header; stored headers are kept
+    assert stored <= heads
+    with_lines = {r["number"] for r in P.parse_order_headers(T.read_responses(spark, landed))
+                  .filter(F.col("line_count") > 0).collect()}
+    assert {n for n in numbers if n in with_lines} <= heads
+    # a restart finds nothing new to admit
+    ST.stream_sync(spark, landed, max_files=2, root=root)
+    assert ST.read_all(spark, root, "admitted", "number string, batch_id bigint").count() == len(numbers)
