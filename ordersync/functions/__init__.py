@@ -3,7 +3,7 @@ expressions, so they stay inside whole-stage code generation."""
 
 from ordersync.functions.text import (
     concat_text, left_text, line_number_int, norm_key, trimmed_length,
-    job_quantity, request_path,
+    job_quantity, request_path, ts_lit,
 )
 from ordersync.functions.rules import (
     default_zero, derive_item_active, derive_job_status, guard_quantity, is_manufactured, is_unactioned,
@@ -17,7 +17,7 @@ from ordersync.functions.json import (
 
 __all__ = [
     "default_zero", "is_manufactured", "concat_text", "left_text", "line_number_int", "norm_key", "trimmed_length",
-    "job_quantity", "request_path", "derive_item_active", "derive_job_status",
+    "job_quantity", "request_path", "ts_lit", "derive_item_active", "derive_job_status",
     "guard_quantity", "is_unactioned", "normalize_order_status", "remap_location",
     "week_start", "is_object", "int_member_ok_expr", "is_integer_kind", "is_number_kind", "json_kind", "member",
     "member_bool", "member_date", "member_decimal", "member_int", "member_text",

@@ -53,3 +53,9 @@ def request_path(resource_prefix: str, key) -> Column:
     """ERP request path for a key; the key is URL-encoded with spaces as ``%20``."""
     return F.concat(F.lit(resource_prefix),
                     F.regexp_replace(F.url_encode(_col(key)), r"\+", "%20"))
+
+
+def ts_lit(value) -> Column:
+    """A zone-free timestamp literal.  Built from text, so neither the
+    machine's nor the session's time zone can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

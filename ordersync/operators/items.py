@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import is_object, member_text, norm_key
+from ordersync.functions import ts_lit, is_object, member_text, norm_key
 from ordersync.operators import payloads as P
 from ordersync.operators.relational import assign_ids, max_id
 
@@ -92,7 +92,7 @@ def upsert_items(items: DataFrame, applied: DataFrame, now: dt.datetime = DEFAUL
         F.col("stock_description").alias("description"), F.col("measure").alias("uom"),
         F.col("stock_category").alias("category"), F.col("product_group").alias("type"),
         "erp_id", F.col("active").alias("is_active"),
-        F.lit(now).cast("timestamp_ntz").alias("audit_date"),
+        ts_lit(now).alias("audit_date"),
         F.lit(cfg.audit_user).alias("audit_user"))
     return updated.unionByName(inserted).select(*ITEM_COLUMNS)
 

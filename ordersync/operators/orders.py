@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
 from ordersync.functions import (
+    ts_lit,
     guard_quantity, left_text, line_number_int, norm_key, remap_location,
 )
 from ordersync.operators import payloads as P
@@ -172,7 +173,7 @@ def insert_order_lines(plan: DataFrame, now: dt.datetime = DEFAULT_NOW,
                     F.lit(cfg.default_action_qty).cast("decimal(19,5)").alias("action_qty"),
                     F.lit(False).alias("completed"),
                     F.lit(None).cast("boolean").alias("multiple_entries"),
-                    F.lit(now).cast("timestamp_ntz").alias("audit_date"),
+                    ts_lit(now).alias("audit_date"),
                     F.lit(cfg.audit_user).alias("audit_user")))
 
 
@@ -186,7 +187,7 @@ def update_order_lines(plan: DataFrame, now: dt.datetime = DEFAULT_NOW,
                     guard_quantity("s_qty", "ordered", "s_action_qty").alias("qty"),
                     left_text("description", cfg.comment_width).alias("comment"),
                     remap_location("warehouse", cfg).alias("from_location"),
-                    F.lit(now).cast("timestamp_ntz").alias("audit_date"),
+                    ts_lit(now).alias("audit_date"),
                     F.lit(cfg.audit_user).alias("audit_user")))
 
 
@@ -229,7 +230,7 @@ def upsert_order_headers(synced: DataFrame, documents: DataFrame,
                             norm_key("number").alias("d__n"))
     matched = orders.join(docs, F.col("number") == F.col("d__n"), "left")
     is_new = F.col("d_id").isNull()
-    nowc = F.lit(now).cast("timestamp_ntz")
+    nowc = ts_lit(now)
     return matched.select(
         F.col("d_id").alias("id"),
         F.when(is_new, F.col("number")).otherwise(F.col("d_number")).alias("number"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersync.config import SyncConfig
 from ordersync.functions import (
+    ts_lit,
     is_object,
     member, member_decimal, member_int, member_text, norm_key, parse_body, week_start,
 )
@@ -101,8 +102,8 @@ def _line_totals(lines: DataFrame) -> DataFrame:
 def open_orders_in_range(headers: DataFrame, lines: DataFrame, start: dt.datetime,
                          end: dt.datetime) -> DataFrame:
     """Open sales orders entered in ``[start, end)`` with at least one non-zero line."""
-    h = headers.filter((F.col("document_date") >= F.lit(start).cast("timestamp_ntz"))
-                       & (F.col("document_date") < F.lit(end).cast("timestamp_ntz"))
+    h = headers.filter((F.col("document_date") >= ts_lit(start))
+                       & (F.col("document_date") < ts_lit(end))
                        & (F.col("status") == "RELEASED"))
     return (h.join(_line_totals(lines), "number")
             .filter(F.col("open_lines") > 0)

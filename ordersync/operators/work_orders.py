@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import derive_job_status, guard_quantity, line_number_int, norm_key, trimmed_length
+from ordersync.functions import ts_lit, derive_job_status, guard_quantity, line_number_int, norm_key, trimmed_length
 from ordersync.operators import payloads as P
 from ordersync.operators.jobs import accepted_jobs
 from ordersync.operators.replies import latest_replies
@@ -77,7 +77,7 @@ def upsert_work_order_headers(jobs: DataFrame, documents: DataFrame,
         F.col("warehouse_code").alias("erp_location"),
         pick(F.lit(None).cast("date"), "due_date").alias("due_date"),
         pick(F.col("date_created"), "create_date").alias("create_date"),
-        F.when(new, F.col("date_last_modified")).otherwise(F.lit(now).cast("timestamp_ntz")).alias("audit_date"),
+        F.when(new, F.col("date_last_modified")).otherwise(ts_lit(now)).alias("audit_date"),
         pick(F.lit(cfg.audit_user), "audit_user").alias("audit_user"))
 
 
@@ -122,7 +122,7 @@ def insert_output_line(jobs: DataFrame, state: State, now: dt.datetime = DEFAULT
                       F.lit(None).cast("string").alias("from_location"),
                       F.lit(None).cast("string").alias("uom"),
                       F.lit(False).alias("completed"),
-                      F.lit(now).cast("timestamp_ntz").alias("audit_date"),
+                      ts_lit(now).alias("audit_date"),
                       F.lit(cfg.audit_user).alias("audit_user"))
 
 
@@ -144,7 +144,7 @@ def update_component_lines(requirements: DataFrame, state: State,
             .select("id", guard_quantity("qty", "required", "action_qty").alias("qty"),
                     F.col("warehouse_code").alias("from_location"),
                     F.col("item_uom").alias("uom"),
-                    F.lit(now).cast("timestamp_ntz").alias("audit_date"),
+                    ts_lit(now).alias("audit_date"),
                     F.lit(cfg.audit_user).alias("audit_user")))
 
 
@@ -173,7 +173,7 @@ def insert_component_lines(requirements: DataFrame, state: State, output_lines:
                       F.col("warehouse_code").alias("from_location"),
                       F.lit(None).cast("string").alias("uom"),
                       F.lit(False).alias("completed"),
-                      F.lit(now).cast("timestamp_ntz").alias("audit_date"),
+                      ts_lit(now).alias("audit_date"),
                       F.lit(cfg.audit_user).alias("audit_user"))
 
 

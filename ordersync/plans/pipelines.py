@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import is_object, member, parse_body
+from ordersync.functions import ts_lit, is_object, member, parse_body
 from ordersync.operators import payloads as P
 from ordersync.operators import reports as RP
 from ordersync.operators.relational import group_rank
@@ -67,7 +67,7 @@ def sync_items(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NO
 def item_snapshot_as_of(spark: SparkSession, data_dir: str,
                         at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
     """The item master as the item sync would have left it at ``at``."""
-    resp = T.read_responses(spark, data_dir).filter(F.col("received_at") <= F.lit(at).cast("timestamp_ntz"))
+    resp = T.read_responses(spark, data_dir).filter(F.col("received_at") <= ts_lit(at))
     return S.sync_items(T.read_state(spark, data_dir), resp, at, CFG).state.items
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import guard_quantity, left_text, line_number_int, norm_key, remap_location
+from ordersync.functions import ts_lit, guard_quantity, left_text, line_number_int, norm_key, remap_location
 from ordersync.operators import items as I
 from ordersync.operators import jobs as J
 from ordersync.operators import orders as O
@@ -92,7 +92,7 @@ def sync_sales_orders(state: State, responses: DataFrame, now: dt.datetime = DEF
     """Sync every sales order with a valid landed reply (or only ``orders``,
     a DataFrame with a ``number`` column): refresh items, upsert headers,
     reconcile lines, refresh repeat flags and build the job messages."""
-    nowc = F.lit(now).cast("timestamp_ntz")
+    nowc = ts_lit(now)
     item_run = sync_items(state, responses, now, cfg)
     items = materialize(item_run.state.items)
     replies = P.order_replies(responses, cfg)
@@ -189,7 +189,7 @@ def sync_work_orders(state: State, responses: DataFrame, now: dt.datetime = DEFA
     """Upsert work-order headers for accepted jobs (or only ``jobs``, a
     DataFrame with ``job_no``), then update and add their output and input
     lines from the recipes."""
-    nowc = F.lit(now).cast("timestamp_ntz")
+    nowc = ts_lit(now)
     parsed = P.parse_jobs(responses, cfg)
     if jobs is not None:
         parsed = parsed.join(jobs.select(F.col("job_no").alias("key_norm")), "key_norm", "left_semi")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersync.functions import ts_lit
 from ordersync.operators.replies import REPLY_COLUMNS, distinct_replies
 from ordersync.sources.tables import row_id
 
@@ -50,6 +51,6 @@ def payload_log_rows(responses: DataFrame) -> DataFrame:
 def outbox_log_rows(outbox: DataFrame, now: dt.datetime) -> DataFrame:
     """Log rows for job messages about to be sent."""
     return outbox.select(
-        F.lit(now).cast("timestamp_ntz").alias("logged_at"), F.col("body").alias("json"),
+        ts_lit(now).alias("logged_at"), F.col("body").alias("json"),
         F.lit("job message to send").alias("comment"), F.lit("job_put").alias("resource"),
-        "key", row_id(F.lit(now).cast("timestamp_ntz"), "key", "body").alias("row_id"))
+        "key", row_id(ts_lit(now), "key", "body").alias("row_id"))
