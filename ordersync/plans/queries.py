@@ -51,9 +51,10 @@ def source_id(data_dir: str) -> str:
 # --- replies ------------------------------------------------------------------------
 
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest reply per resource and key, written as a table."""
+    """Newest reply per resource and key, written as a table partitioned by
+    resource (consumers read one resource's folder)."""
     out = T.new_run_dir(spark, "latest_responses")
-    return T.write_table(R.latest_responses(_resp(spark, data_dir)), out)
+    return T.write_table(R.latest_responses(_resp(spark, data_dir)), out, partition_by=["resource"])
 
 
 def failed_fetches(spark, data_dir):
