@@ -77,29 +77,31 @@ def line_plan(synced: DataFrame, staged: DataFrame, state: State,
            .join(known, "code", "left")
            .withColumn("known", F.coalesce("known", F.lit(False))))
 
-    # per-order facts
-    staged_null = (stg.filter(F.col("line_no").isNull()).select("number").distinct()
-                   .withColumn("staged_null", F.lit(True)))
-    stored_facts = (stored.groupBy("number")
-                    .agg(F.max(F.col("line_no").isNull()).alias("stored_null")))
-    # the lowest staged position per line number is the one that pairs
-    first = (stg.filter(F.col("line_no").isNotNull()).groupBy("number", "line_no")
-             .agg(F.min("position").alias("first_position")))
-    stored_numbers = (stored.filter(F.col("line_no").isNotNull())
-                      .select("number", "line_no").distinct()
-                      .withColumn("number_stored", F.lit(True)))
-
-    stg = (stg.join(first, ["number", "line_no"], "left")
-           .join(stored_numbers, ["number", "line_no"], "left")
-           .join(staged_null, "number", "left")
-           .join(stored_facts, "number", "left")
+    # facts per (order, line number) and per order, from one union of keys:
+    # the lowest staged position of a number (the one that pairs), whether
+    # the number is stored, and whether either side has a NULL number
+    keys = (stored.select("number", "line_no", F.lit(True).alias("_st"),
+                          F.lit(None).cast("int").alias("position"))
+            .unionByName(stg.select("number", "line_no", F.lit(False).alias("_st"), "position")))
+    line_facts = (keys.filter(F.col("line_no").isNotNull()).groupBy("number", "line_no")
+                  .agg(F.min(F.when(~F.col("_st"), F.col("position"))).alias("first_position"),
+                       F.max("_st").alias("number_stored")))
+    null_no = F.col("line_no").isNull()
+    order_facts = (keys.groupBy("number")
+                   .agg(F.max(null_no & ~F.col("_st")).alias("staged_null"),
+                        F.max(null_no & F.col("_st")).alias("stored_null"),
+                        F.max("_st").alias("has_stored")))
+
+    stg = (stg.join(line_facts, ["number", "line_no"], "left")
+           .join(order_facts, "number", "left")
            .join(docs, "number", "left"))
     stg = stg.select("*",
                      F.coalesce("number_stored", F.lit(False)).alias("_ns"),
                      F.coalesce("stored_null", F.lit(False)).alias("_sn"),
-                     F.col("stored_null").isNotNull().alias("_has_stored"))
+                     F.coalesce("has_stored", F.lit(False)).alias("_has_stored"))
     paired_staged = stg.filter(F.col("_ns") & (F.col("position") == F.col("first_position")))
     unpaired_staged = stg.filter(~(F.col("_ns") & (F.col("position") == F.col("first_position"))))
+    staged_null = order_facts.select("number", "staged_null")
 
     staged_cols = ["position", "line_no", "stock_code", "code", "known", "warehouse",
                    "measure", "description", "ordered"]
