@@ -55,7 +55,7 @@ def response_stream(spark: SparkSession, source: str, max_files: int | None = No
 
 
 # Layout of a stream's folder; a stream never resumes from another layout's progress.
-STREAM_LAYOUT = "layout-2"
+STREAM_LAYOUT = "layout-3"
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
