@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordersync.config import SyncConfig
 from ordersync.functions import (
     is_object,
-    int_member_ok_expr, is_number_kind, json_kind, member, member_bool,
+    is_number_kind, json_kind, member, member_bool,
     member_date, member_decimal, member_int, member_text, member_timestamp,
     norm_key, normalize_order_status, parse_body, trimmed_length,
 )
@@ -87,31 +87,42 @@ def parse_stock_items(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> D
 
 # --- orders ----------------------------------------------------------------------------
 
-def _line_bad_type(e) -> F.Column:
-    ordered = member(e, "$.ordered")
-    ordered_ok = ordered.isNull() | (json_kind(ordered) == "null") | is_number_kind(json_kind(ordered))
-    return ~(int_member_ok_expr(e, "$.line_no") & ordered_ok)
-
-
-def _line_overflow(e, cfg: SyncConfig) -> F.Column:
+def _typed_line(cfg: SyncConfig):
+    """Lambda for ``transform``: one order line element as a typed struct,
+    with ``_bad`` (a member of the wrong JSON type) and ``_over`` (text too
+    long for its staging width, or a quantity with too many digits)."""
     pw, sw = cfg.line_parse_widths, cfg.line_stage_widths
-    cond = F.lit(False)
-    for f in ("warehouse", "measure", "stock_code", "description"):
-        cond = cond | F.coalesce(trimmed_length(member_text(e, f"$.{f}", pw[f])) > sw[f], F.lit(False))
-    ordered = member(e, "$.ordered")
-    big = F.try_variant_get(ordered, "$", "decimal(38,5)")
-    limit = F.lit(10 ** cfg.ordered_stage_digits).cast("decimal(38,5)")
-    too_big = is_number_kind(json_kind(ordered)) & F.coalesce(F.abs(big) >= limit, F.lit(True))
-    return cond | too_big
+
+    def typed(e, i):
+        line_no = member_int(e, "$.line_no")
+        raw_no = member(e, "$.line_no")
+        raw_qty = member(e, "$.ordered")
+        qty_kind = json_kind(raw_qty)
+        no_ok = raw_no.isNull() | (json_kind(raw_no) == "null") | line_no.isNotNull()
+        qty_ok = raw_qty.isNull() | (qty_kind == "null") | is_number_kind(qty_kind)
+        texts = {f: member_text(e, f"$.{f}", pw[f]) for f in ("warehouse", "measure", "stock_code", "description")}
+        over = F.lit(False)
+        for f, t in texts.items():
+            over = over | F.coalesce(trimmed_length(t) > sw[f], F.lit(False))
+        limit = F.lit(10 ** cfg.ordered_stage_digits).cast("decimal(38,5)")
+        big = F.try_variant_get(raw_qty, "$", "decimal(38,5)")
+        over = over | (is_number_kind(qty_kind) & F.coalesce(F.abs(big) >= limit, F.lit(True)))
+        return F.struct(i.cast("int").alias("position"), line_no.alias("line_no"),
+                        *[t.alias(f) for f, t in texts.items()],
+                        F.when(is_number_kind(qty_kind),
+                               F.try_variant_get(raw_qty, "$", "decimal(19,5)")).alias("ordered"),
+                        (~(no_ok & qty_ok)).alias("_bad"), over.alias("_over"))
+    return typed
 
 
 def order_replies(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
     """Latest successful order reply per normalised key, parsed and validated.
 
     Columns: number (normalised key), key, received_at, o (``$.order`` as
-    VARIANT), lines (``order_lines`` as array of VARIANT), reason (why the
-    payload cannot be staged, NULL when it can).  Reasons, first failing
-    wins: not_json, no_order, bad_type, overflow.
+    VARIANT), lines (``order_lines`` as array of VARIANT), staged (the lines
+    as typed structs, each member read once), reason (why the payload cannot
+    be staged, NULL when it can).  Reasons, first failing wins: not_json,
+    no_order, bad_type, overflow.
     """
     hp, hs = cfg.header_parse_widths, cfg.header_stage_widths
     latest = latest_ok(responses, "order")
@@ -120,19 +131,20 @@ def order_replies(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataF
                        v.alias("v"))
     df = df.select("*", member("v", "$.order").alias("o"))
     df = df.select("*", F.try_variant_get("o", ORDER_LINES, "array<variant>").alias("lines"))
+    df = df.select("*", F.transform("lines", _typed_line(cfg)).alias("staged"))
     header_over = F.lit(False)
     for f in ("customer_account_code", "customer_name", "warehouse_code"):
         header_over = header_over | F.coalesce(
             trimmed_length(member_text("o", f"$.{f}", hp[f])) > hs[f], F.lit(False))
-    lines = F.coalesce(F.col("lines"), F.array())
+    staged = F.coalesce(F.col("staged"), F.array())
     overflow = (header_over
                 | (trimmed_length("key") > cfg.order_number_width)
-                | F.exists(lines, lambda e: _line_overflow(e, cfg)))
+                | F.exists(staged, lambda s: s["_over"]))
     reason = (F.when(F.col("v").isNull(), F.lit("not_json"))
               .when(~is_object("o"), F.lit("no_order"))
-              .when(F.exists(lines, _line_bad_type), F.lit("bad_type"))
+              .when(F.exists(staged, lambda s: s["_bad"]), F.lit("bad_type"))
               .when(overflow, F.lit("overflow")))
-    return df.select("number", "key", "received_at", "o", "lines", reason.alias("reason"))
+    return df.select("number", "key", "received_at", "o", "lines", "staged", reason.alias("reason"))
 
 
 def reject_payloads(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
@@ -161,20 +173,6 @@ HEADER_FIELDS = ["customer_account_code", "customer_name", "customer_branch_code
 LINE_FIELDS = ["position", "line_no", "warehouse", "measure", "stock_code", "description", "ordered"]
 
 
-def _typed_line(cfg: SyncConfig):
-    w = cfg.line_parse_widths
-
-    def typed(e, i):
-        return F.struct(i.cast("int").alias("position"),
-                        member_int(e, "$.line_no").alias("line_no"),
-                        member_text(e, "$.warehouse", w["warehouse"]).alias("warehouse"),
-                        member_text(e, "$.measure", w["measure"]).alias("measure"),
-                        member_text(e, "$.stock_code", w["stock_code"]).alias("stock_code"),
-                        member_text(e, "$.description", w["description"]).alias("description"),
-                        member_decimal(e, "$.ordered", 19, 5).alias("ordered"))
-    return typed
-
-
 def order_payloads(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
                    replies: DataFrame | None = None) -> DataFrame:
     """Every latest successful order reply parsed once into typed columns:
@@ -183,7 +181,7 @@ def order_payloads(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
     reject reasons are all projections of this one pass over the JSON."""
     rep = replies if replies is not None else order_replies(responses, cfg)
     return rep.select("number", "key", "received_at", "reason", *_header_columns(cfg),
-                      F.transform("lines", _typed_line(cfg)).alias("staged"))
+                      F.transform("staged", lambda s: s.dropFields("_bad", "_over")).alias("staged"))
 
 
 def _stageable(payloads: DataFrame) -> DataFrame:
