@@ -20,7 +20,10 @@ from ordersync.functions import ts_lit, is_object, member, parse_body
 from ordersync.operators import payloads as P
 from ordersync.operators import reports as RP
 from ordersync.operators.relational import group_rank
-from ordersync.operators.replies import acknowledged_jobs, distinct_replies, with_key_norm
+from ordersync.operators.replies import (
+    REPLY_COLUMNS, acknowledged_jobs, distinct_replies, latest_replies, with_key_norm,
+)
+from ordersync.sources.logs import payload_log_rows
 from ordersync.plans import sync as S
 from ordersync.sources import tables as T
 
@@ -56,11 +59,21 @@ def publish_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(spark, written)
 
 
+def payload_log_path(spark: SparkSession, data_dir: str) -> str:
+    """The append-only payload log kept for one data folder."""
+    from ordersync.plans.queries import source_id
+    return f"{T.work_root(spark)}/ordersync/payload_log/{source_id(data_dir)}"
+
+
 def sync_items(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Batch item sync; publishes the new item master, log and rejects and
-    returns the new item master."""
-    res = S.sync_items(T.read_state(spark, data_dir), T.read_responses(spark, data_dir), now, CFG)
+    """Batch item sync; publishes the new item master, log and rejects,
+    appends the failed latest item replies to the payload log, and returns
+    the new item master."""
+    responses = T.read_responses(spark, data_dir)
+    res = S.sync_items(T.read_state(spark, data_dir), responses, now, CFG)
     written = _publish(spark, res, T.new_run_dir(spark, "sync_items"), "v000001")
+    failed = latest_replies(responses, "item").select(*REPLY_COLUMNS)
+    T.append_distinct(payload_log_rows(failed), payload_log_path(spark, data_dir))
     return written["master_items"]
 
 

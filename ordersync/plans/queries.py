@@ -67,7 +67,8 @@ def acknowledged_jobs(spark, data_dir):
 
 def payload_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the payload log for a data folder; reruns add nothing."""
-    path = f"{T.work_root(spark)}/ordersync/payload_log/{source_id(data_dir)}"
+    from ordersync.plans.pipelines import payload_log_path
+    path = payload_log_path(spark, data_dir)
     T.append_distinct(payload_log_rows(_resp(spark, data_dir)), path)
     return spark.read.parquet(path).drop("row_id")
 

@@ -96,3 +96,16 @@ def test_payload_log_rerun_adds_nothing(spark, sf0001):
     first = Q.payload_log(spark, sf0001).count()
     again = Q.payload_log(spark, sf0001).count()
     assert first == again > 0
+
+
+def test_item_sync_appends_failures_to_the_payload_log(spark, sf0001):
+    from ordersync.plans import pipelines as pipes
+    from ordersync.operators import replies as R
+    PL.sync_items(spark, sf0001)
+    log = spark.read.parquet(pipes.payload_log_path(spark, sf0001))
+    failed = (R.latest_replies(T.read_responses(spark, sf0001), "item")
+              .filter(~F.col("status").eqNullSafe(200)).count())
+    assert log.filter(F.col("resource") == "item").count() >= failed
+    # the payload log itself is unchanged by it: still one row per distinct reply
+    assert Q.payload_log(spark, sf0001).count() == log.count()
+    assert log.select("row_id").distinct().count() == log.count()
