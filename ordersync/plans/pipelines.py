@@ -85,11 +85,15 @@ def item_snapshot_as_of(spark: SparkSession, data_dir: str,
 
 
 def sync_sales_orders(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Sync every sales order with a landed reply; publish the new state,
+    outbox, log and rejects; return rows written per table."""
     res = S.sync_sales_orders(T.read_state(spark, data_dir), T.read_responses(spark, data_dir), now, CFG)
     return _summary(spark, _publish(spark, res, T.new_run_dir(spark, "sync_sales_orders"), "v000001"))
 
 
 def sync_work_orders(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Sync accepted jobs into work orders and their lines; publish the new
+    state, log and rejects; return rows written per table."""
     res = S.sync_work_orders(T.read_state(spark, data_dir), T.read_responses(spark, data_dir), now, CFG)
     return _summary(spark, _publish(spark, res, T.new_run_dir(spark, "sync_work_orders"), "v000001"))
 
@@ -112,6 +116,8 @@ def run_new_orders(state: T.State, responses: DataFrame, now: dt.datetime,
 
 
 def sync_new_orders(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The whole chain from the open-order report to work orders, in two
+    published phases; return rows written per phase and table."""
     out = run_new_orders(T.read_state(spark, data_dir), T.read_responses(spark, data_dir), now, CFG,
                          T.new_run_dir(spark, "sync_new_orders"))
     rows = [(f"{phase}.{name}", df.count()) for phase, w in out.items() for name, df in sorted(w.items())]

@@ -73,6 +73,7 @@ def _versions(spark, root):
 
 
 def read_latest_version(spark: SparkSession, root: str) -> dict:
+    """Tables of the stream's newest published batch version (empty before the first)."""
     if not _versions(spark, root):
         return {}
     return T.read_version(spark, f"{root}/versions")
