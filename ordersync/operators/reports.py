@@ -53,6 +53,18 @@ def orders_pending_items(lines: DataFrame, responses: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
+def item_refetch_priority(lines: DataFrame, responses: DataFrame) -> DataFrame:
+    """Item codes on staged lines whose latest item reply failed, with the
+    lines and orders they block, so refetches unblock the most lines first."""
+    last = (latest_replies(responses, "item").filter(~F.col("status").eqNullSafe(200))
+            .select(F.col("key_norm").alias("code"), F.col("status").alias("last_status")))
+    return (lines.filter(F.col("stock_code").isNotNull())
+            .withColumn("code", norm_key("stock_code"))
+            .join(last, "code")
+            .groupBy("code", "last_status")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("number").alias("orders")))
+
+
 def unresolved_item_codes(lines: DataFrame, known: DataFrame, responses: DataFrame) -> DataFrame:
     """Order-line codes matching no known item, with the latest item reply status."""
     last = latest_replies(responses, "item").select(F.col("key_norm").alias("code"),

@@ -207,6 +207,11 @@ def orders_pending_items(spark, data_dir):
     return RP.orders_pending_items(_valid_lines(spark, data_dir), _resp(spark, data_dir))
 
 
+def item_refetch_priority(spark, data_dir):
+    """Item codes whose failed fetch blocks lines of valid orders, with the lines blocked."""
+    return RP.item_refetch_priority(_valid_lines(spark, data_dir), _resp(spark, data_dir))
+
+
 def unresolved_item_codes(spark, data_dir):
     """Order-line codes that match no known item."""
     resp = _resp(spark, data_dir)

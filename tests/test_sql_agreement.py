@@ -67,6 +67,7 @@ QUERIES = {
     "plan_requests": q.plan_requests,
     "publish_state": pl.publish_state,
     "line_action_summary": q.line_action_summary,
+    "item_refetch_priority": q.item_refetch_priority,
     "stream_latest_responses": st.stream_latest_responses,
     "stream_acknowledged_jobs": st.stream_acknowledged_jobs,
     "stream_failure_counts": st.stream_failure_counts,
