@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersync.llm.storage import Scratch
-from ordersync.llm.textarrays import pieces
+from ordersync.llm.textarrays import PIECE_BYTES, pieces
 
 _ZSTD = "zstd"
 BLOCK = "bucket int, piece long, step int, body binary"
@@ -41,8 +41,8 @@ def unpack(body: bytes, *kinds: str | tuple[str, int]) -> list[np.ndarray]:
     return found
 
 
-def cut_corpus(docs: DataFrame, scratch: Scratch, text: str = "text") -> DataFrame:
-    """The table as pieces (piece, body): rows with all their columns, compressed."""
+def cut_corpus(docs: DataFrame, scratch: Scratch, text: str = "text", limit: int = PIECE_BYTES) -> DataFrame:
+    """The table as pieces (piece, body) of about `limit` bytes of text: rows with all their columns, compressed."""
     place = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +51,7 @@ def cut_corpus(docs: DataFrame, scratch: Scratch, text: str = "text") -> DataFra
         number = TaskContext.get().partitionId() << 32
         options = pa.ipc.IpcWriteOptions(compression=_ZSTD)
         for batch in batches:
-            for part in pieces(batch.column(place)):
+            for part in pieces(batch.column(place), limit):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
                     out.write_batch(batch.slice(part.start, len(part)))
@@ -127,6 +127,6 @@ def with_answers(
     return corpus.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(run, schema)
 
 
-def bucket_count(corpus: DataFrame) -> int:
-    """Buckets so that one holds about as many keys as two pieces do."""
-    return max(8, corpus.select(F.count("piece")).first()[0] // 2)
+def bucket_count(corpus: DataFrame, share: int = 2) -> int:
+    """Buckets so that one holds about as many keys as `share` pieces do."""
+    return max(8, corpus.select(F.count("piece")).first()[0] // share)
