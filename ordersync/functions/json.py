@@ -21,8 +21,16 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_body(body) -> Column:
-    """Raw reply text to VARIANT; NULL when the text is not one valid JSON value."""
-    return F.try_parse_json(_col(body))
+    """Raw reply text to VARIANT; NULL when the text is not one valid JSON value.
+
+    The parser alone ignores text after the first value.  The body is therefore
+    parsed as the first of two array elements; the second, a hash of the body,
+    only comes next if the body is exactly one value."""
+    text = _col(body)
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def member(v, path: str) -> Column:

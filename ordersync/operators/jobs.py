@@ -87,8 +87,8 @@ def component_requirements(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
     comps = components if components is not None else P.explode_recipes(responses, cfg)
     j = jobs.select(F.col("key_norm").alias("job_no"), norm_key("stock_code").alias("finished_code"),
                     "quantity", "warehouse_code")
-    required = (F.try_divide(F.col("quantity_required"), F.col("recipe_yield"))
-                * F.col("quantity")).try_cast("decimal(19,5)")
+    scale = F.try_divide(F.col("quantity_required"), F.col("recipe_yield"))
+    required = F.try_multiply(scale, F.col("quantity")).try_cast("decimal(19,5)")
     return (j.join(comps, "finished_code")
             .filter(F.col("recipe_yield").isNotNull() & (F.col("recipe_yield") != 0)
                     & F.col("quantity").isNotNull())

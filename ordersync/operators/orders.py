@@ -90,7 +90,8 @@ def line_plan(synced: DataFrame, staged: DataFrame, state: State,
     order_facts = (keys.groupBy("number")
                    .agg(F.max(null_no & ~F.col("_st")).alias("staged_null"),
                         F.max(null_no & F.col("_st")).alias("stored_null"),
-                        F.max("_st").alias("has_stored")))
+                        F.max("_st").alias("has_stored"),
+                        F.max(~F.col("_st")).alias("has_staged")))
 
     stg = (stg.join(line_facts, ["number", "line_no"], "left")
            .join(order_facts, "number", "left")
@@ -101,20 +102,21 @@ def line_plan(synced: DataFrame, staged: DataFrame, state: State,
                      F.coalesce("has_stored", F.lit(False)).alias("_has_stored"))
     paired_staged = stg.filter(F.col("_ns") & (F.col("position") == F.col("first_position")))
     unpaired_staged = stg.filter(~(F.col("_ns") & (F.col("position") == F.col("first_position"))))
-    staged_null = order_facts.select("number", "staged_null")
+    staged_facts = order_facts.select("number", "staged_null", "has_staged")
 
     staged_cols = ["position", "line_no", "stock_code", "code", "known", "warehouse",
                    "measure", "description", "ordered"]
     pair_cols = paired_staged.select("number", "line_no",
                                      *[F.col(c).alias(f"p_{c}") for c in staged_cols if c != "line_no"])
     st = (stored.join(pair_cols, ["number", "line_no"], "left")
-          .join(staged_null, "number", "left"))
+          .join(staged_facts, "number", "left"))
     paired = F.col("p_position").isNotNull()
     aq = F.col("s_action_qty")
     stored_action = (F.when(paired & ~((aq == 0) | aq.isNull()), F.lit("frozen"))
                      .when(paired & ~F.col("p_known"), F.lit("unresolved"))
                      .when(paired, F.lit("update"))
-                     .when((aq == 0) & F.col("staged_null").eqNullSafe(True), F.lit("blocked"))
+                     .when((aq == 0) & (F.col("staged_null") | (F.col("line_no").isNull() & F.col("has_staged"))),
+                           F.lit("blocked"))
                      .when(aq == 0, F.lit("delete"))
                      .when(aq.isNull(), F.lit("keep_null"))
                      .otherwise(F.lit("keep_actioned")))
@@ -262,7 +264,7 @@ def refresh_multiple_entries(lines: DataFrame) -> DataFrame:
               .groupBy("document_id", "item_id").agg(F.count(F.lit(1)).alias("_n")))
     flagged = lines.join(counts, ["document_id", "item_id"], "left")
     new = F.when(F.col("item_id").isNull(), F.col("multiple_entries")).otherwise(F.col("_n") > 1)
-    changed = F.coalesce(new != F.col("multiple_entries"), F.lit(True))
+    changed = ~new.eqNullSafe(F.col("multiple_entries"))
     return flagged.select("id", "document_id", "item_id", new.alias("multiple_entries"),
                           changed.alias("changed"))
 

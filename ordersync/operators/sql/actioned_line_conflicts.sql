@@ -86,7 +86,8 @@ order_flags AS (
     SELECT s.number,
            EXISTS (SELECT 1 FROM staged g WHERE g.number = s.number AND g.line_no IS NULL) AS staged_null,
            EXISTS (SELECT 1 FROM stored t WHERE t.number = s.number AND t.line_no IS NULL) AS stored_null,
-           EXISTS (SELECT 1 FROM stored t WHERE t.number = s.number) AS has_stored
+           EXISTS (SELECT 1 FROM stored t WHERE t.number = s.number) AS has_stored,
+           EXISTS (SELECT 1 FROM staged g WHERE g.number = s.number) AS has_staged
     FROM synced s),
 stored_rows AS (
     SELECT t.number, t.document_id, t.line_id, f.position,
@@ -95,7 +96,7 @@ stored_rows AS (
            CASE WHEN f.position IS NOT NULL AND NOT (t.action_qty = 0 OR t.action_qty IS NULL) THEN 'frozen'
                 WHEN f.position IS NOT NULL AND k.code IS NULL THEN 'unresolved'
                 WHEN f.position IS NOT NULL THEN 'update'
-                WHEN t.action_qty = 0 AND o.staged_null THEN 'blocked'
+                WHEN t.action_qty = 0 AND (o.staged_null OR (t.line_no IS NULL AND o.has_staged)) THEN 'blocked'
                 WHEN t.action_qty = 0 THEN 'delete'
                 WHEN t.action_qty IS NULL THEN 'keep_null'
                 ELSE 'keep_actioned' END AS action

@@ -88,8 +88,7 @@ def update_output_location(jobs: DataFrame, state: State) -> DataFrame:
              .filter((F.col("line_number") == "0") & (F.col("type") == "OUTPUT")))
     return (lines.join(j, "job_no")
             .select("id", F.col("warehouse_code").alias("to_location"),
-                    F.coalesce(F.col("warehouse_code") != F.col("to_location"),
-                               F.lit(True)).alias("changed")))
+                    (~F.col("warehouse_code").eqNullSafe(F.col("to_location"))).alias("changed")))
 
 
 def item_ids(items: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import ts_lit, is_object, member, parse_body
+from ordersync.functions import ts_lit, is_object, member, norm_key, parse_body
 from ordersync.operators import payloads as P
 from ordersync.operators import reports as RP
 from ordersync.operators.relational import group_rank
@@ -29,7 +29,6 @@ from ordersync.sources import tables as T
 
 CFG = SyncConfig()
 SNAPSHOT_AT = dt.datetime(2025, 2, 15)
-MAX_PASSES = 10
 
 
 def _publish(spark: SparkSession, result: S.SyncResult, root: str, version: str) -> dict:
@@ -51,12 +50,21 @@ def _state_from(written: dict) -> T.State:
 
 
 def publish_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three state tables, unchanged, as one new version."""
-    state = T.read_state(spark, data_dir)
-    root = T.new_run_dir(spark, "state")
-    T.publish_state(spark, state, root, "v000001")
-    written = T.read_version(spark, root)
-    return _summary(spark, written)
+    """Publish the three state tables, unchanged, as the source's next version.
+
+    All versions of a source lie in one folder, :func:`state_path`, where
+    readers find the newest complete one."""
+    root = state_path(spark, data_dir)
+    newest = max((int(v[1:]) for v in T.list_dirs(spark, root)), default=0)
+    version = f"v{newest + 1:06d}"
+    T.publish_state(spark, T.read_state(spark, data_dir), root, version)
+    return _summary(spark, T.read_version(spark, root, version))
+
+
+def state_path(spark: SparkSession, data_dir: str) -> str:
+    """The folder of all published state versions of one data folder."""
+    from ordersync.plans.queries import source_id
+    return f"{T.work_root(spark)}/ordersync/state/{source_id(data_dir)}"
 
 
 def payload_log_path(spark: SparkSession, data_dir: str) -> str:
@@ -99,16 +107,22 @@ def sync_work_orders(spark: SparkSession, data_dir: str, now: dt.datetime = DEFA
 
 
 def run_new_orders(state: T.State, responses: DataFrame, now: dt.datetime,
-                   cfg: SyncConfig, root: str) -> dict:
+                   cfg: SyncConfig, root: str, sent_before: DataFrame | None = None) -> dict:
     """The whole chain in two published phases.  Phase A: the report's unseen
     orders are synced with their items and their job messages built.
-    Phase B: jobs whose message was acknowledged become work orders."""
+    Phase B: jobs whose message was acknowledged become work orders.  So do
+    jobs of earlier runs (``sent_before``, a DataFrame with ``job_no``) that
+    have no work order yet, as their replies may have landed since."""
     spark = responses.sparkSession
     refs = P.distinct_references(P.parse_order_report(responses), cfg)
     fresh = RP.new_orders(refs, state.documents)
     a = S.sync_sales_orders(state, responses, now, cfg, orders=fresh)
     written_a = _publish(spark, a, root, "v000001-orders")
-    sent = written_a["outbox"].select(F.col("key").alias("job_no"))
+    sent = written_a["outbox"].select(norm_key("key").alias("job_no"))
+    if sent_before is not None:
+        stored = written_a["doc_headers"].select(norm_key("number").alias("job_no"))
+        late = sent_before.select(norm_key("job_no").alias("job_no")).join(stored, "job_no", "left_anti")
+        sent = sent.unionByName(late).distinct()
     acked = acknowledged_jobs(responses).join(sent, "job_no", "left_semi")
     b = S.sync_work_orders(_state_from(written_a), responses, now, cfg, jobs=acked)
     written_b = _publish(spark, b, root, "v000002-work-orders")
@@ -119,35 +133,50 @@ def sync_new_orders(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAU
     """The whole chain from the open-order report to work orders, in two
     published phases; return rows written per phase and table."""
     out = run_new_orders(T.read_state(spark, data_dir), T.read_responses(spark, data_dir), now, CFG,
-                         T.new_run_dir(spark, "sync_new_orders"))
+                         T.new_run_dir(spark, "sync_new_orders"), T.read_table(spark, data_dir, "job_messages"))
     rows = [(f"{phase}.{name}", df.count()) for phase, w in out.items() for name, df in sorted(w.items())]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def state_changes(before: T.State, after: T.State) -> dict:
-    """Rows that differ between two states, per table (both directions)."""
+    """Rows that differ between two states, per table (both directions).
+    Rows are compared by a 128-bit hash, so only hashes are shuffled."""
+    def hashes(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(F.xxhash64(*df.columns).alias("a"), F.xxhash64(F.lit(1), *df.columns).alias("b"),
+                         F.lit(sign).alias("n"))
+
     out = {}
     for name, b in before.tables().items():
-        a = after.tables()[name]
-        out[name] = a.exceptAll(b).count() + b.exceptAll(a).count()
+        a = after.tables()[name].select(*b.columns)
+        counts = hashes(b, -1).unionByName(hashes(a, 1)).groupBy("a", "b").agg(F.sum("n").alias("n"))
+        out[name] = counts.agg(F.sum(F.abs("n"))).first()[0] or 0
     return out
 
 
+def state_print(state: T.State) -> tuple:
+    """Row counts and hash sums of a state's tables: equal for equal states."""
+    return tuple(tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)"))).first())
+                 for df in state.tables().values())
+
+
 def _iterate(spark: SparkSession, data_dir: str, step, name: str, tables: tuple) -> DataFrame:
+    """Passes until ``tables`` stop changing.  A state that comes back would
+    repeat for ever and is an error that names the passes."""
     responses = T.read_responses(spark, data_dir)
     state = T.read_state(spark, data_dir)
     root = T.new_run_dir(spark, name)
-    rows = []
-    for n in range(1, MAX_PASSES + 1):
-        res = step(state, responses)
-        written = _publish(spark, res, root, f"pass{n:04d}")
+    rows, seen = [], {}
+    while not rows or not rows[-1][-1]:
+        n = len(rows) + 1
+        written = _publish(spark, step(state, responses), root, f"pass{n:04d}")
         new_state = _state_from(written)
         changes = state_changes(state, new_state)
-        changed = sum(changes[t] for t in tables)
-        rows.append((n, changes["master_items"], changes["doc_headers"], changes["doc_lines"], changed == 0))
+        settled = sum(changes[t] for t in tables) == 0
+        rows.append((n, changes["master_items"], changes["doc_headers"], changes["doc_lines"], settled))
         state = new_state
-        if changed == 0:
-            break
+        first = seen.setdefault(state_print(state), n)
+        if first != n and not settled:
+            raise RuntimeError(f"{name} never settles: pass {n} gives the state of pass {first} again")
     return spark.createDataFrame(
         rows, "pass int, items_changed bigint, headers_changed bigint, lines_changed bigint, settled boolean")
 

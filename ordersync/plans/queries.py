@@ -237,10 +237,10 @@ def write_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     from ordersync.sources.logs import outbox_log_rows
     resp = _resp(spark, data_dir)
     root = T.new_run_dir(spark, "outbox")
-    box = T.write_table(J.outbox(resp, _state(spark, data_dir), CFG), f"{root}/outbox")
+    box = materialize(J.outbox(resp, _state(spark, data_dir), CFG))
     T.append_distinct(outbox_log_rows(box, DEFAULT_NOW),
                       f"{T.work_root(spark)}/ordersync/outbox_log/{source_id(data_dir)}")
-    return box
+    return T.write_table(box, f"{root}/outbox")
 
 
 def job_coverage(spark, data_dir):

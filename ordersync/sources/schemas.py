@@ -32,9 +32,12 @@ LOG = _schema(("logged_at", _TS), ("json", _S), ("comment", _S), ("resource", _S
 
 OUTBOX = _schema(("key", _S), ("method", _S), ("path", _S), ("body", _S))
 
+JOB_MESSAGES = _schema(("job_no", _S), ("warehouse_code", _S), ("stock_code", _S), ("quantity", _I),
+                       ("sent_at", _TS))
+
 REJECTS = _schema(("resource", _S), ("key", _S), ("position", _I), ("reason", _S))
 
 # Table name in a data folder -> schema.  The three state tables are the
 # item master, the document headers and the document lines.
 STATE_TABLES = {"master_items": ITEMS, "doc_headers": DOCUMENTS, "doc_lines": LINES}
-TABLES = {"responses": RESPONSES, **STATE_TABLES}
+TABLES = {"responses": RESPONSES, "job_messages": JOB_MESSAGES, **STATE_TABLES}

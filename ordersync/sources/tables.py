@@ -172,5 +172,6 @@ def append_distinct(df: DataFrame, path: str, id_col: str = "row_id") -> None:
 
 
 def row_id(*cols) -> F.Column:
-    """A content hash identifying a row, for idempotent appends."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    """A content hash identifying a row, for idempotent appends; times count to the microsecond."""
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return F.sha2(F.to_json(F.struct(*cols), {"timestampFormat": exact, "timestampNTZFormat": exact}), 256)

@@ -26,9 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
+from ordersync.functions import norm_key
 from ordersync.operators import items as I
+from ordersync.operators import jobs as J
 from ordersync.operators import payloads as P
 from ordersync.operators import reports as RP
+from ordersync.operators import work_orders as W
 from ordersync.operators.relational import assign_ids, max_id
 from ordersync.operators.replies import REPLY_COLUMNS, with_key_norm
 from ordersync.plans import sync as S
@@ -45,7 +48,8 @@ LATEST_COLUMNS = ["resource", "key_norm", "key", "status", "status_text", "body"
 def response_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Landed replies as a stream.  ``source`` is a folder of reply files, or
     one parquet file (then its folder is watched for that name)."""
-    reader = spark.readStream.schema(RESPONSES)
+    # By default files a week older than the newest one are skipped; landed replies never age out.
+    reader = spark.readStream.schema(RESPONSES).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     fs, p = T._fs(spark, source)
@@ -55,7 +59,7 @@ def response_stream(spark: SparkSession, source: str, max_files: int | None = No
 
 
 # Layout of a stream's folder; a stream never resumes from another layout's progress.
-STREAM_LAYOUT = "layout-3"
+STREAM_LAYOUT = "layout-4"
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
@@ -302,11 +306,20 @@ def stream_sync(spark: SparkSession, data_dir: str, max_files: int | None = None
         mid = T.State(*(T.write_table(df, f"{root}/mid/{T.uuid.uuid4().hex}")
                         for df in (a.state.items, a.state.documents, a.state.lines)))
         outbox = T.write_table(a.outbox, f"{root}/mid/{T.uuid.uuid4().hex}")
+        # Replies about a job may land long after its order: every job sent so far is
+        # synced until its acknowledgement, job and recipe have all been there.
+        sent = (read_all(spark, root, "outbox", "key string").unionByName(outbox.select("key"))
+                .select(norm_key("key").alias("job_no")).distinct())
+        done = read_all(spark, root, "work_orders", "job_no string")
         acked = (latest.filter((F.col("resource") == "job_ack") & (F.col("status") == 200))
                  .select(F.col("key_norm").alias("job_no"))
-                 .join(outbox.select(F.col("key").alias("job_no")), "job_no", "left_semi"))
+                 .join(sent, "job_no", "left_semi").join(done, "job_no", "left_anti"))
+        acked = T.write_table(acked, f"{root}/mid/{T.uuid.uuid4().hex}")
         b = S.sync_work_orders(mid, resp, now, CFG, jobs=acked)
+        complete = (W.with_recipe(J.accepted_jobs(resp, CFG), resp).select(F.col("key_norm").alias("job_no"))
+                    .join(acked, "job_no", "left_semi").distinct())
         return {"latest": latest, "seen": fresh.select("resource", "key_norm", "row_hash"),
+                "work_orders": complete,
                 "admitted": new, **b.state.tables(), "outbox": outbox,
                 "log": a.log.unionByName(b.log), "rejects": a.rejects.unionByName(b.rejects)}
 
