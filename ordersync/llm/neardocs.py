@@ -18,7 +18,7 @@ TOKENS = 64
 #: Longest path of chosen tokens.
 DEPTH = 12
 #: Documents of a node that are compared exhaustively.
-NODE = 128
+NODE = 256
 #: Partners that one tree names for a document.
 PARTNERS = 3
 
@@ -182,7 +182,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, trees: int = 10, scratch: Scratch | None = None
+    docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, trees: int = 16, scratch: Scratch | None = None
 ) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of at least `similarity`.
 
@@ -194,7 +194,7 @@ def near_duplicates(
 
     `similarity` is used in whole hundredths.  Links are confirmed on full sets;
     which pairs are looked at is up to the trees: a pair at the threshold is
-    missed by all of ten trees about once in 10^5 times in a small group.
+    missed by all of them about once in 10^8 times in a small group, more often among thousands of near copies.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     all_sets = scratch.keep(sketches(docs, shingle_words), "sketches")
