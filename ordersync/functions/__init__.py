@@ -6,7 +6,7 @@ from ordersync.functions.text import (
     job_quantity, request_path, ts_lit,
 )
 from ordersync.functions.rules import (
-    default_zero, derive_item_active, derive_job_status, guard_quantity, is_manufactured, is_unactioned,
+    derive_job_status, guard_quantity, is_manufactured,
     normalize_order_status, remap_location, week_start,
 )
 from ordersync.functions.json import (
@@ -16,9 +16,9 @@ from ordersync.functions.json import (
 )
 
 __all__ = [
-    "default_zero", "is_manufactured", "concat_text", "left_text", "line_number_int", "norm_key", "trimmed_length",
-    "job_quantity", "request_path", "ts_lit", "derive_item_active", "derive_job_status",
-    "guard_quantity", "is_unactioned", "normalize_order_status", "remap_location",
+    "is_manufactured", "concat_text", "left_text", "line_number_int", "norm_key", "trimmed_length",
+    "job_quantity", "request_path", "ts_lit", "derive_job_status",
+    "guard_quantity", "normalize_order_status", "remap_location",
     "week_start", "is_object", "int_member_ok_expr", "is_integer_kind", "is_number_kind", "json_kind", "member",
     "member_bool", "member_date", "member_decimal", "member_int", "member_text",
     "member_timestamp", "parse_body",

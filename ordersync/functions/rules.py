@@ -21,11 +21,6 @@ def derive_job_status(active) -> Column:
     return F.when(_col(active).eqNullSafe(True), F.lit("RELEASED")).otherwise(F.lit("COMPLETE"))
 
 
-def derive_item_active(text) -> Column:
-    """Active only for the text ``true`` in any letter case."""
-    return F.upper(_col(text)).eqNullSafe("TRUE")
-
-
 def remap_location(c, cfg: SyncConfig = SyncConfig()) -> Column:
     """Rename sales-line warehouses (exact match) as configured."""
     c = _col(c)
@@ -36,13 +31,6 @@ def remap_location(c, cfg: SyncConfig = SyncConfig()) -> Column:
     return c if out is None else out.otherwise(c)
 
 
-def is_unactioned(action_qty, null_is_zero: bool) -> Column:
-    """No warehouse work started on the line.  Deletes need an exact zero;
-    updates treat a missing action quantity as zero."""
-    a = _col(action_qty)
-    return (F.coalesce(a, F.lit(0)) == 0) if null_is_zero else (a == 0)
-
-
 def guard_quantity(old, new, actioned) -> Column:
     """Take the new quantity only when it is at least the quantity already
     worked (missing counts as 0); otherwise keep the old quantity."""
@@ -56,11 +44,6 @@ def week_start(d) -> Column:
     return F.date_trunc("week", _col(d)).cast("date")
 
 
-def default_zero(c) -> Column:
-    """A missing number counts as 0."""
-    return F.coalesce(_col(c), F.lit(0))
-
-
 def is_manufactured(category, cfg: SyncConfig = SyncConfig()) -> Column:
     """Items of these categories are made to order and get a manufacturing job."""
     return _col(category).isin(*cfg.manufactured_categories)

@@ -44,7 +44,7 @@ def labelled_items(responses: DataFrame, items: DataFrame, cfg: SyncConfig = Syn
            .select("_c", F.col("s.stock_category").alias("label")))
     return (items.join(erp, norm_key("code") == F.col("_c"), "left").drop("_c")
             .withColumn("text", _text(items))
-            .withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int")))
+            .withColumn("fold", F.pmod(F.xxhash64(norm_key("code")), F.lit(FOLDS)).cast("int")))
 
 
 def _pipeline() -> Pipeline:

@@ -152,7 +152,7 @@ def _header_columns(cfg: SyncConfig) -> list:
         member_text("o", "$.warehouse_code", w["warehouse_code"]).alias("warehouse_code"),
         member_date("o", "$.due_date").alias("due_date"),
         member_timestamp("o", "$.document_date").alias("document_date"),
-        F.coalesce(F.size("lines"), F.lit(0)).cast("int").alias("line_count"),
+        F.coalesce(F.array_size("lines"), F.lit(0)).cast("int").alias("line_count"),
     ]
 
 

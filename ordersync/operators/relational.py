@@ -41,25 +41,18 @@ def assign_ids(rows: DataFrame, order_cols: list[str], base: int,
             .drop("_pid", "_off"))
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list[str],
-                  cols: list[str]) -> DataFrame:
-    """The row with the smallest ``order`` per key, as a partial aggregate."""
-    s = F.min(F.struct(*[F.col(c) for c in order + cols])).alias("_f")
-    return df.groupBy(*keys).agg(s).select(*keys, *[F.col(f"_f.{c}").alias(c) for c in order + cols])
-
-
 def group_rank(rows: DataFrame, group_cols: list[str], order_cols: list[str],
                rank_col: str = "rank") -> DataFrame:
     """``row_number()`` within each group, without putting a group in one task.
 
-    Rows are range-partitioned on ``group_cols + order_cols`` (so a hot group
-    spans several partitions), each (group, partition) piece counts its rows,
+    Rows are range-partitioned on ``group_cols`` and the first of ``order_cols``
+    (so a hot group spans several partitions, and only those short columns are
+    sampled for the ranges; ties stay together), each (group, partition) piece counts its rows,
     the running offset of each piece within its group is a window over those
     counts (one row per piece), and each row adds its rank within its piece.
     ``group_cols + order_cols`` must identify a row.
     """
-    keys = group_cols + order_cols
-    ranged = (rows.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
+    ranged = (rows.repartitionByRange(*group_cols, order_cols[0]).withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     pieces = ranged.groupBy(*group_cols, "_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,7 +17,7 @@ from ordersync.config import DEFAULT_NOW, SyncConfig
 from ordersync.functions import ts_lit, derive_job_status, guard_quantity, line_number_int, norm_key, trimmed_length
 from ordersync.operators import payloads as P
 from ordersync.operators.jobs import accepted_jobs
-from ordersync.operators.replies import latest_replies
+from ordersync.operators.replies import acknowledged_jobs, latest_replies
 from ordersync.sources.tables import State
 
 
@@ -215,7 +215,7 @@ def recipe_anomalies(responses: DataFrame, items: DataFrame, cfg: SyncConfig = S
     head = recipes.select(
         "finished_code",
         F.array(F.when(F.coalesce(F.col("recipe_yield") == 0, F.lit(True)), F.lit("zero_yield")),
-                F.when(F.coalesce(F.size("lines"), F.lit(0)) == 0, F.lit("empty"))).alias("k"))
+                F.when(F.coalesce(F.array_size("lines"), F.lit(0)) == 0, F.lit("empty"))).alias("k"))
     head = (head.select("finished_code", F.explode("k").alias("kind"))
             .filter(F.col("kind").isNotNull()).withColumn("components", F.lit(0).cast("long")))
     c = comps.filter(F.col("code").isNotNull())
@@ -231,3 +231,38 @@ def recipe_anomalies(responses: DataFrame, items: DataFrame, cfg: SyncConfig = S
                .withColumn("kind", F.lit("unknown_component")))
     return (head.unionByName(repeated).unionByName(selfref).unionByName(unknown)
             .select("finished_code", "kind", "components"))
+
+
+def work_order_rejects(responses: DataFrame, items: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
+    """What the work-order sync must drop of acknowledged jobs, with a reason.
+
+    A job that is too wide for its staging columns or names another number is
+    dropped whole.  Of the others that have a recipe: an unknown finished good,
+    a recipe without a usable yield, and each unknown component."""
+    acks = acknowledged_jobs(responses).select(F.col("job_no").alias("key_norm"))
+    widths = {**cfg.job_stage_widths, "stock_code": cfg.line_stage_widths["stock_code"]}
+    wide = F.greatest(*(F.coalesce(trimmed_length(c) > n, F.lit(False)) for c, n in widths.items()))
+    jobs = (P.parse_jobs(responses, cfg).join(acks, "key_norm", "left_semi")
+            .select("key_norm", norm_key("stock_code").alias("good"),
+                    F.when(wide, F.lit("too_wide"))
+                    .when(~norm_key("job_no").eqNullSafe(F.col("key_norm")), F.lit("number_mismatch"))
+                    .alias("reason")))
+    none = F.lit(None).cast("string").alias("code")
+    usable = (jobs.filter(F.col("reason").isNull())
+              .join(recipe_ok_goods(responses), F.col("good") == F.col("finished_code"), "left_semi"))
+    known = items.select(norm_key("code").alias("code")).distinct()
+    lines = P.explode_recipes(responses, cfg)
+    good_yield = F.coalesce(F.col("recipe_yield") != 0, F.lit(False))
+    yields = lines.groupBy(F.col("finished_code").alias("good")).agg(F.max(good_yield).alias("ok"))
+    components = (lines.filter(good_yield)
+                  .select(F.col("finished_code").alias("good"), norm_key("stock_code").alias("code")).distinct()
+                  .join(known, "code", "left_anti"))
+
+    def rows(df: DataFrame, reason: str, code) -> DataFrame:
+        return df.select(F.col("key_norm").alias("job_no"), F.lit(reason).alias("reason"), code)
+
+    return (jobs.filter(F.col("reason").isNotNull()).select(F.col("key_norm").alias("job_no"), "reason", none)
+            .unionByName(rows(usable.join(known, F.col("good") == F.col("code"), "left_anti"), "unknown_good",
+                              F.col("good").alias("code")))
+            .unionByName(rows(usable.join(yields, "good").filter(~F.col("ok")), "bad_yield", none))
+            .unionByName(rows(usable.join(components, "good"), "unknown_component", F.col("code"))))

@@ -322,6 +322,12 @@ def work_order_progress(spark, data_dir):
     return W.work_order_progress(_state(spark, data_dir))
 
 
+def work_order_rejects(spark, data_dir):
+    """Jobs and recipe parts that the work-order sync drops, written to a table of their own."""
+    found = W.work_order_rejects(_resp(spark, data_dir), T.read_table(spark, data_dir, "master_items"), CFG)
+    return T.write_table(found, f"{T.new_run_dir(spark, 'work_order_rejects')}/rejects")
+
+
 def recipe_anomalies(spark, data_dir):
     """Recipes the work-order sync cannot use as they are."""
     return W.recipe_anomalies(_resp(spark, data_dir), T.read_table(spark, data_dir, "master_items"), CFG)

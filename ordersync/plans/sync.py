@@ -243,5 +243,12 @@ def sync_work_orders(state: State, responses: DataFrame, now: dt.datetime = DEFA
                .select(F.lit("job").alias("resource"), F.col("key_norm").alias("key"),
                        F.lit(None).cast("int").alias("position"),
                        F.lit("job_number_mismatch").alias("reason")))
+    dropped = W.work_order_rejects(responses, state.items, cfg).filter(F.col("reason") != "number_mismatch")
+    if jobs is not None:
+        dropped = dropped.join(jobs.select("job_no"), "job_no", "left_semi")
+    rejects = rejects.unionByName(
+        dropped.select(F.lit("job").alias("resource"), F.col("job_no").alias("key"),
+                       F.lit(None).cast("int").alias("position"),
+                       F.concat_ws(": ", "reason", "code").alias("reason")))
     return SyncResult(State(state.items, documents, lines), _empty(responses.sparkSession, S.OUTBOX),
                       log, rejects)

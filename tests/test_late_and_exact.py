@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordersync.operators import jobs as J
 from ordersync.operators import payloads as P
+from ordersync.operators import work_orders as W
 from ordersync.plans import pipelines as PL
 from ordersync.sources import tables as T
 from ordersync.sources.logs import payload_log_rows
@@ -15,7 +16,7 @@ from ordersync.streaming import streams as ST
 from tests import builders as B
 
 
-def job(number, code, quantity, yield_=1):
+def job(number, code, quantity):
     return {"job": {"job_no": number, "job_description": code, "active": "true", "warehouse_code": "WH02",
                     "stock_code": code, "quantity": quantity}}
 
@@ -89,3 +90,16 @@ def test_versions_of_a_source_follow_one_another(spark, sf0001):
     assert T.published_versions(spark, root) == first
     PL.publish_state(spark, sf0001)
     assert T.published_versions(spark, root) == [*first, "v999999"]
+
+
+def test_every_reason_to_drop_a_part_of_a_work_order(spark):
+    wide = "W" * 31
+    jobs = {"A_1": job("A_1", "BED", 2), "B_1": job("X_9", "BED", 2), wide: job(wide, "BED", 2), "C_1": job("C_1", "GONE", 2),
+            "D_1": job("D_1", "FLAT", 2), "E_1": job("E_1", "NONE", 2)}
+    rows = [B.reply(kind, key, body) for key, body in jobs.items() for kind in ("job_ack", "job")]
+    rows += [B.reply("job", "F_1", job("X_9", "BED", 2)), B.reply("recipe", "BED", recipe("mystery ", 3)),
+             B.reply("recipe", "GONE", recipe("FOAM", 3)), B.reply("recipe", "FLAT", recipe("mystery", 3, 0))]
+    items = B.state(spark, [B.item(1, "bed"), B.item(2, "FOAM "), B.item(3, "FLAT")], [], []).items
+    got = {tuple(r) for r in W.work_order_rejects(B.responses(spark, rows), items).collect()}
+    assert got == {("A_1", "unknown_component", "MYSTERY"), ("B_1", "number_mismatch", None), (wide, "too_wide", None),
+                   ("C_1", "unknown_good", "GONE"), ("D_1", "bad_yield", None)}
