@@ -19,7 +19,7 @@ TOKENS = 64
 DEPTH = 12
 #: Documents of a node that are compared exhaustively.
 NODE = 256
-#: Partners that one tree names for a document.
+#: Partners that one tree names for a document at first; the rest follow once groups are known.
 PARTNERS = 3
 
 SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, tokens binary"
@@ -101,12 +101,13 @@ def _nodes(path: np.ndarray) -> np.ndarray:
     return np.minimum(end, np.arange(n) + NODE)
 
 
-def candidates(sets: DataFrame, trees: int, similarity: float) -> DataFrame:
-    """Pairs (a, b, likeness) that share a small node of some tree and have like sketches.
+def candidates(sets: DataFrame, trees: int, similarity: float, partners: int | None = None) -> DataFrame:
+    """Pairs (a, b, likeness) of different groups that share a small node of some tree and have like sketches.
 
     Every tree chooses its own order of the minwise tokens.  Documents sorted by
     that path are branched token by token; small nodes are compared
-    exhaustively, by sketch, and each document names its likest partners.
+    exhaustively, by sketch, and each document names its likest partners: so
+    many in each tree, or all.  `sets` tells each document's group so far.
     """
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +122,10 @@ def candidates(sets: DataFrame, trees: int, similarity: float) -> DataFrame:
                         pa.array([x.tobytes() for x in paths], pa.binary()),
                         batch.column("doc_id"),
                         batch.column("n_shingles"),
+                        batch.column("component_id"),
                         pa.array([x.tobytes() for x in tokens.astype(np.uint8)], pa.binary()),
                     ],
-                    ["tree", "path", "doc_id", "n_shingles", "sketch"],
+                    ["tree", "path", "doc_id", "n_shingles", "component_id", "sketch"],
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +135,7 @@ def candidates(sets: DataFrame, trees: int, similarity: float) -> DataFrame:
             path = np.frombuffer(b"".join(batch.column("path").to_pylist()), ">u2").reshape(-1, DEPTH)
             tree = batch.column("tree").to_numpy()
             sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
-            ids, n = batch.column("doc_id").to_numpy(), batch.column("n_shingles").to_numpy()
+            ids, n, group = (batch.column(c).to_numpy() for c in ("doc_id", "n_shingles", "component_id"))
             end = np.concatenate([i[0] + _nodes(path[i]) for i in np.split(np.arange(len(tree)), np.flatnonzero(np.diff(tree)) + 1)])
             found = []
             rows, lag = np.arange(len(ids)), 0
@@ -142,21 +144,25 @@ def candidates(sets: DataFrame, trees: int, similarity: float) -> DataFrame:
                 rows = rows[rows + lag < end[rows]]
                 one, two = rows, rows + lag
                 less, more = np.minimum(n[one], n[two]), np.maximum(n[one], n[two])
-                near = less >= similarity * more
+                near = (less >= similarity * more) & (group[one] != group[two])
                 one, two, less = one[near], two[near], less[near]
                 like = (sketch[one] == sketch[two]).mean(axis=1)
                 near = like >= similarity - 3.5 * np.sqrt(similarity * (1 - similarity) / np.minimum(less, TOKENS))
                 found.append((one[near], two[near], like[near]))
             one, two, like = (np.concatenate(x) for x in zip(*found)) if found else (rows, rows, rows)
+            if partners is None:
+                a, b = ids[one], ids[two]
+                yield pa.record_batch([np.minimum(a, b), np.maximum(a, b), like.astype(np.float64)], ["a", "b", "likeness"])
+                continue
             # Each document names its likest partners, of equals the smallest ids.
             me, partner, like = np.append(one, two), np.append(two, one), np.append(like, like)
             order = np.lexsort([ids[partner], -like, me])
             me, partner, like = me[order], partner[order], like[order]
-            named = np.arange(len(me)) - np.searchsorted(me, me) < PARTNERS
+            named = np.arange(len(me)) - np.searchsorted(me, me) < partners
             a, b = ids[me[named]], ids[partner[named]]
             yield pa.record_batch([np.minimum(a, b), np.maximum(a, b), like[named].astype(np.float64)], ["a", "b", "likeness"])
 
-    spread = sets.mapInArrow(branch, "tree int, path binary, doc_id long, n_shingles long, sketch binary")
+    spread = sets.mapInArrow(branch, "tree int, path binary, doc_id long, n_shingles long, component_id long, sketch binary")
     spread = spread.repartitionByRange("tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
     pairs = spread.mapInArrow(compare, "a long, b long, likeness double")
     return pairs.groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
@@ -202,7 +208,9 @@ def near_duplicates(
     usable = all_sets.where("n_shingles > 0 and doc_id is not null")
     groups = usable.groupBy(*print_).agg(F.min("doc_id").alias("first"), F.min_by("tokens", "doc_id").alias("tokens"))
     groups = scratch.keep(groups, "groups")
-    pairs = scratch.keep(candidates(groups.withColumnRenamed("first", "doc_id"), trees, similarity), "pairs")
+    nodes = groups.select(F.col("first").alias("doc_id"), "n_shingles", "tokens")
+    pairs = candidates(nodes.withColumn("component_id", F.col("doc_id")), trees, similarity, PARTNERS)
+    pairs = scratch.keep(pairs, "pairs")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,6 +232,13 @@ def near_duplicates(
     rest = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
     rest = rest.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     links = links.unionAll(links_of(scratch.keep(rest, "rest"), "links2"))
+    # Last, partners that a tree left unnamed: both sides had enough others, and are still in different groups.
+    group = scratch.keep(components(links, scratch), "group2")
+    crowded = ends.groupBy(F.col("me").alias("doc_id")).count().where(F.col("count") >= PARTNERS)
+    crowded = nodes.join(crowded, "doc_id", "left_semi").join(of("doc_id"), "doc_id", "left")
+    crowded = crowded.withColumn("component_id", F.coalesce("of_doc_id", "doc_id"))
+    unnamed = candidates(crowded, trees, similarity).join(rest, ["a", "b"], "left_anti")
+    links = links.unionAll(links_of(scratch.keep(unnamed, "unnamed"), "links3"))
     group = components(links, scratch)
 
     by_print = groups.join(group.withColumnRenamed("id", "first"), "first", "left")

@@ -125,6 +125,27 @@ def test_near_duplicates_match_all_pairs(docs, rows, none):
     assert neardocs.near_duplicates(none).count() == 0
 
 
+def test_links_at_the_threshold_survive_many_likely_partners(spark):
+    """Copies with a few changed words each: most pairs just miss the threshold, some just reach it."""
+    rng = random.Random(11)
+    base = sentence(rng, 200).split(" ")
+    sets, texts = [], []
+    for _ in range(240):
+        copy = base.copy()
+        for _ in range(rng.randint(4, 5)):
+            copy[rng.randrange(200)] = f"new{rng.randint(0, 3)}"
+        texts.append((len(texts), " ".join(copy)))
+        sets.append({tuple(copy[i : i + 3]) for i in range(198)})
+    group = list(range(240))
+    links = [(i, j) for j in range(240) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    while any(group[i] != group[j] for i, j in links):
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    assert 20 < len(set(group)) < 220
+    got = neardocs.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), similarity=0.85, shingle_words=3)
+    assert [r["component_id"] for r in got.orderBy("doc_id").collect()] == group
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)
