@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersync.config import SyncConfig
@@ -266,6 +266,56 @@ def orphan_lines(state: State) -> DataFrame:
             .filter(F.col("problem").isNotNull()))
 
 
+def orders_by_component(state: State) -> DataFrame:
+    """Sales orders that wait for a component: what their released work orders still need of it.
+
+    A work order is numbered after its sales order, with ``_`` and the line number at the end."""
+    items = state.items.select(F.col("id").alias("item_id"), norm_key("code").alias("component_code"))
+    works = (state.documents.filter("type = 'WORKORDER' AND status = 'RELEASED' AND contains(number, '_')")
+             .select(F.col("id").alias("document_id"),
+                     norm_key(F.regexp_replace("number", "_[^_]*$", "")).alias("order_number")))
+    orders = (state.documents.filter("type = 'ORDER'").groupBy(norm_key("number").alias("order_number"))
+              .agg(F.min_by(F.struct("partner_code", "due_date"), "id").alias("o")))
+    open_lines = (state.lines.filter("type = 'INPUT'")
+                  .select("document_id", "item_id",
+                          (F.col("qty") - F.coalesce("action_qty", F.lit(0))).alias("outstanding"))
+                  .filter("outstanding > 0"))
+    waiting = (open_lines.join(works, "document_id").join(items, "item_id")
+               .groupBy("component_code", "order_number", "document_id").agg(F.sum("outstanding").alias("qty"))
+               .groupBy("component_code", "order_number")
+               .agg(F.count(F.lit(1)).alias("work_orders"), F.sum("qty").cast("decimal(38,5)").alias("outstanding_qty")))
+    return (waiting.join(orders, "order_number", "left")
+            .select("component_code", "order_number", "o.partner_code", "o.due_date", "work_orders", "outstanding_qty"))
+
+
+def _seconds(interval: Column) -> Column:
+    """A day-time interval in seconds, whatever the session's time zone."""
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return sum(F.extract(F.lit(p), interval).cast("decimal(18,6)") * n for p, n in parts.items())
+
+
+def job_acknowledgement_latency(messages: DataFrame, responses: DataFrame) -> DataFrame:
+    """How long the ERP took to accept job messages, per warehouse and day of sending.
+
+    An acknowledgement belongs to the last message of its job sent before it; a
+    message's first one counts.  Each job's messages and acknowledgements are
+    read once in order of time, without joining one with the other."""
+    sent = messages.distinct().withColumn("job", norm_key("job_no"))
+    acks = (responses.filter("resource = 'job_ack' AND status = 200")
+            .select(norm_key("key").alias("job"), F.col("received_at").alias("at"), F.lit(False).alias("is_sent")))
+    events = sent.select("job", F.col("sent_at").alias("at"), F.lit(True).alias("is_sent")).unionAll(acks).distinct()
+    so_far = Window.partitionBy("job").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    first = (events.withColumn("sent_at", F.max(F.when(F.col("is_sent"), F.col("at"))).over(so_far))
+             .filter(~F.col("is_sent") & F.col("sent_at").isNotNull())
+             .groupBy("job", "sent_at").agg(F.min("at").alias("acknowledged_at")))
+    timed = (sent.join(first, ["job", "sent_at"], "left")
+             .withColumn("seconds", _seconds(F.col("acknowledged_at") - F.col("sent_at"))))
+    return (timed.groupBy("warehouse_code", F.to_date("sent_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count("acknowledged_at").alias("acknowledged"),
+                 (F.sum("seconds").cast("double") / F.count("seconds")).alias("mean_seconds"),
+                 F.max("seconds").cast("double").alias("max_seconds")))
+
+
 # --- approximate statistics ---------------------------------------------------------------
 
 def approx_distinct_open_orders_daily(report_rows: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -147,6 +147,23 @@ def update_component_lines(requirements: DataFrame, state: State,
                     F.lit(cfg.audit_user).alias("audit_user")))
 
 
+def work_order_drift(state: State, components: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Stored work-order lines that a resync would change, with old and new values.
+
+    ``components`` and ``outputs`` are what ``update_component_lines`` and
+    ``update_output_location`` give; a line in neither keeps its values."""
+    heads = state.documents.filter("type = 'WORKORDER'").select(F.col("id").alias("document_id"), "number")
+    new = (components.select("id", F.struct("qty", "from_location", "uom").alias("c"))
+           .join(outputs.select("id", F.struct("to_location").alias("o")), "id", "full"))
+    names = {"qty": ("qty", "c"), "from": ("from_location", "c"), "to": ("to_location", "o"), "uom": ("uom", "c")}
+    pairs = [x for name, (column, source) in names.items() for x in (
+        F.col(column).alias(f"stored_{name}"),
+        F.when(F.col(source).isNotNull(), F.col(source)[column]).otherwise(F.col(column)).alias(f"new_{name}"))]
+    lines = state.lines.join(new, "id").join(heads, "document_id").select("id", "number", "line_number", *pairs)
+    same = [F.col(f"stored_{name}").eqNullSafe(F.col(f"new_{name}")) for name in names]
+    return lines.filter(~(same[0] & same[1] & same[2] & same[3]))
+
+
 def insert_component_lines(requirements: DataFrame, state: State, output_lines: DataFrame,
                            now: dt.datetime = DEFAULT_NOW,
                            cfg: SyncConfig = SyncConfig()) -> DataFrame:

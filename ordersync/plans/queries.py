@@ -305,6 +305,12 @@ def update_component_lines(spark, data_dir):
     return W.update_component_lines(_requirements(resp), _state(spark, data_dir), DEFAULT_NOW, CFG)
 
 
+def work_order_drift(spark, data_dir):
+    """Stored work-order lines that a resync with the current replies would change."""
+    return W.work_order_drift(_state(spark, data_dir), update_component_lines(spark, data_dir),
+                              update_output_location(spark, data_dir))
+
+
 def insert_component_lines(spark, data_dir):
     """Input lines for known components not yet on the work order."""
     resp, state = _resp(spark, data_dir), _state(spark, data_dir)
@@ -406,6 +412,16 @@ def orphan_lines(spark, data_dir):
     return RP.orphan_lines(_state(spark, data_dir))
 
 
+def orders_by_component(spark, data_dir):
+    """Sales orders still waiting for each component, with the quantity outstanding."""
+    return RP.orders_by_component(_state(spark, data_dir))
+
+
+def job_acknowledgement_latency(spark, data_dir):
+    """Time from job message to acknowledgement per warehouse and day."""
+    return RP.job_acknowledgement_latency(T.read_table(spark, data_dir, "job_messages"), _resp(spark, data_dir))
+
+
 def approx_distinct_open_orders_daily(spark, data_dir):
     """Estimated distinct orders listed by the reports per day."""
     return RP.approx_distinct_open_orders_daily(P.parse_order_report(_resp(spark, data_dir)))

@@ -29,7 +29,7 @@ def rows_of_spark(df) -> Counter:
 
 def rows_of_duckdb(sql: str, data_dir: str, columns: list[str]) -> Counter:
     con = duckdb.connect()
-    for t in ("responses", "master_items", "doc_headers", "doc_lines"):
+    for t in ("responses", "master_items", "doc_headers", "doc_lines", "job_messages"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
     rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q")
     return Counter(tuple(norm_value(v) for v in row) for row in rel.fetchall())

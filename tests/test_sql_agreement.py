@@ -68,6 +68,8 @@ QUERIES = {
     "publish_state": pl.publish_state,
     "line_action_summary": q.line_action_summary,
     "item_refetch_priority": q.item_refetch_priority,
+    "orders_by_component": q.orders_by_component,
+    "job_acknowledgement_latency": q.job_acknowledgement_latency,
     "stream_latest_responses": st.stream_latest_responses,
     "stream_acknowledged_jobs": st.stream_acknowledged_jobs,
     "stream_failure_counts": st.stream_failure_counts,
@@ -87,3 +89,23 @@ def test_query_matches_sql(spark, name, folder):
     got = rows_of_spark(df)
     want = rows_of_duckdb(sql_statements()[name], data_dir, df.columns)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_work_order_drift_is_what_the_updates_change(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    df = q.work_order_drift(spark, data_dir)
+    parts = sql_statements()
+    sql = f"""
+        SELECT * FROM (
+            SELECT l.id, h.number, l.line_number, l.qty AS stored_qty, if(c.id IS NULL, l.qty, c.qty) AS new_qty,
+                   l.from_location AS stored_from, if(c.id IS NULL, l.from_location, c.from_location) AS new_from,
+                   l.to_location AS stored_to, if(o.id IS NULL, l.to_location, o.to_location) AS new_to,
+                   l.uom AS stored_uom, if(c.id IS NULL, l.uom, c.uom) AS new_uom
+            FROM doc_lines l JOIN doc_headers h ON h.id = l.document_id AND h.type = 'WORKORDER'
+            LEFT JOIN ({parts["update_component_lines"]}) c ON c.id = l.id
+            LEFT JOIN ({parts["update_output_location"]}) o ON o.id = l.id)
+        WHERE (stored_qty, stored_from, stored_to, stored_uom) IS DISTINCT FROM (new_qty, new_from, new_to, new_uom)"""
+    want = rows_of_duckdb(sql, data_dir, df.columns)
+    got = rows_of_spark(df)
+    assert got and got == want, diff(got, want)

@@ -11,9 +11,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ordersync.operators import jobs as J
+from ordersync.operators.reports import job_acknowledgement_latency
 from ordersync.plans import sync as S
+from ordersync.sources.schemas import JOB_MESSAGES
 from ordersync.sources.tables import State
-from tests.builders import item, reply, responses, state
+from tests.builders import at, item, reply, responses, state
 
 
 def job(qty, wh, active):
@@ -70,3 +72,14 @@ def test_zero_yield_gives_no_components(spark):
             reply("recipe", "P", {"stock_recipe": {"recipe_yield": 0,
                                                    "recipe_lines": [{"stock_code": "X", "quantity_required": 1}]}})]
     assert J.component_requirements(responses(spark, rows)).count() == 0
+
+
+def test_acknowledgements_count_for_the_last_message_before_them(spark):
+    sent = [("SO1_1", "WH", "A", 1, at(0)), ("SO1_1", "WH", "A", 1, at(0)), ("so1_1 ", "WH", "A", 1, at(10)),
+            ("SO2_1", None, "A", 1, at(0)), ("SO3_1", "WH", "A", 1, at(5))]
+    rows = [reply("job_ack", "SO1_1", "{}", minutes=-1), reply("job_ack", "SO1_1", "{}", minutes=12),
+            reply("job_ack", "SO1_1", "{}", minutes=11), reply("job_ack", "SO3_1", "{}", minutes=5),
+            reply("job_ack", "SO2_1", "{}", minutes=3, status=500)]
+    df = job_acknowledgement_latency(spark.createDataFrame(sent, JOB_MESSAGES), responses(spark, rows))
+    got = {r["warehouse_code"]: tuple(r)[2:] for r in df.collect()}
+    assert got == {"WH": (3, 2, 30.0, 60.0), None: (1, 0, None, None)}
