@@ -275,3 +275,33 @@ def line_action_summary(plan: DataFrame, synced: DataFrame) -> DataFrame:
     return (plan.join(synced.select("number", "status"), "number")
             .groupBy("status", "action")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("number").alias("orders")))
+
+
+def orders_to_resync(headers: DataFrame, plan: DataFrame, state: State) -> DataFrame:
+    """Stored sales orders that a sync of their latest reply would change, and by how much.
+
+    ``headers`` is what ``upsert_order_headers`` gives.  New lines count at the
+    first of several headers with one number; lines already worked on, comments
+    and audit columns don't count."""
+    stored = state.documents.filter("type = 'ORDER'")
+    facts = ["description", "partner_code", "partner_description", "status", "due_date"]
+    new = headers.filter("id IS NOT NULL").select("id", F.struct(*facts).alias("new"))
+    firsts = stored.groupBy(norm_key("number").alias("number")).agg(F.min("id").alias("id"))
+    added = (insert_order_lines(plan).groupBy("number").agg(F.count(F.lit(1)).alias("lines_added"))
+             .join(firsts, "number").select("id", "lines_added"))
+    deleted = (delete_stale_lines(plan).groupBy(F.col("document_id").alias("id"))
+               .agg(F.count(F.lit(1)).alias("lines_deleted")))
+    codes = state.items.select(F.col("id").alias("item_id"), norm_key("code").alias("item_code"))
+    columns = ["qty", "uom", "from_location", "item_code"]
+    lines = state.lines.join(codes, "item_id", "left").select("id", "document_id", F.struct(*columns).alias("old"))
+    changed = (update_order_lines(plan).select("id", F.struct(*columns).alias("new")).join(lines, "id")
+               .filter(~F.col("old").eqNullSafe(F.col("new")))
+               .groupBy(F.col("document_id").alias("id")).agg(F.count(F.lit(1)).alias("lines_changed")))
+    counts = ["lines_added", "lines_deleted", "lines_changed"]
+    found = stored.join(new, "id", "left")
+    for part in (added, deleted, changed):
+        found = found.join(part, "id", "left")
+    header_changed = F.col("new").isNotNull() & ~F.struct(*facts).eqNullSafe(F.col("new"))
+    return (found.select("id", "number", header_changed.alias("header_changed"),
+                         *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts))
+            .filter("header_changed OR lines_added + lines_deleted + lines_changed > 0"))

@@ -181,6 +181,15 @@ def upsert_order_headers(spark, data_dir):
                                   DEFAULT_NOW, CFG)
 
 
+def orders_to_resync(spark, data_dir):
+    """Stored sales orders that the ERP has changed since they were synced."""
+    resp, state = _resp(spark, data_dir), _state(spark, data_dir)
+    _, synced, staged = O.order_inputs(resp, CFG, materialize=True)
+    known = O.known_codes(state.items, P.parse_stock_items(resp, CFG))
+    plan = materialize(O.line_plan(synced, staged, state, known))
+    return O.orders_to_resync(O.upsert_order_headers(synced, state.documents, DEFAULT_NOW, CFG), plan, state)
+
+
 def repeated_items(spark, data_dir):
     """Items on more than one line of the same stored document."""
     return O.repeated_items(T.read_table(spark, data_dir, "doc_lines"))

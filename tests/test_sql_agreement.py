@@ -109,3 +109,35 @@ def test_work_order_drift_is_what_the_updates_change(spark, folder):
     want = rows_of_duckdb(sql, data_dir, df.columns)
     got = rows_of_spark(df)
     assert got and got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_orders_to_resync_are_those_the_sync_changes(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    df = q.orders_to_resync(spark, data_dir)
+    parts = sql_statements()
+    sql = f"""
+        WITH heads AS ({parts["upsert_order_headers"]}), added AS ({parts["insert_order_lines"]}),
+        gone AS ({parts["delete_stale_lines"]}), updated AS ({parts["update_order_lines"]}),
+        changed AS (
+            SELECT l.document_id FROM updated u JOIN doc_lines l ON l.id = u.id
+            LEFT JOIN master_items i ON i.id = l.item_id
+            WHERE u.qty IS DISTINCT FROM l.qty OR u.uom IS DISTINCT FROM l.uom
+               OR u.from_location IS DISTINCT FROM l.from_location
+               OR upper(rtrim(u.item_code)) IS DISTINCT FROM upper(rtrim(i.code)))
+        SELECT * FROM (
+            SELECT h.id, h.number,
+                   EXISTS (SELECT 1 FROM heads n WHERE n.id = h.id AND (
+                       n.description IS DISTINCT FROM h.description OR n.partner_code IS DISTINCT FROM h.partner_code
+                       OR n.partner_description IS DISTINCT FROM h.partner_description
+                       OR n.status IS DISTINCT FROM h.status OR n.due_date IS DISTINCT FROM h.due_date)) AS header_changed,
+                   CASE WHEN h.id = min(h.id) OVER (PARTITION BY upper(rtrim(h.number)))
+                        THEN (SELECT count(*) FROM added a WHERE upper(rtrim(a.number)) = upper(rtrim(h.number)))
+                        ELSE 0 END AS lines_added,
+                   (SELECT count(*) FROM gone g WHERE g.document_id = h.id) AS lines_deleted,
+                   (SELECT count(*) FROM changed c WHERE c.document_id = h.id) AS lines_changed
+            FROM doc_headers h WHERE h.type = 'ORDER')
+        WHERE header_changed OR lines_added + lines_deleted + lines_changed > 0"""
+    want = rows_of_duckdb(sql, data_dir, df.columns)
+    got = rows_of_spark(df)
+    assert got and got == want, diff(got, want)
