@@ -186,7 +186,7 @@ def orders_to_resync(spark, data_dir):
     resp, state = _resp(spark, data_dir), _state(spark, data_dir)
     _, synced, staged = O.order_inputs(resp, CFG, materialize=True)
     known = O.known_codes(state.items, P.parse_stock_items(resp, CFG))
-    plan = materialize(O.line_plan(synced, staged, state, known))
+    plan = O.line_plan(synced, staged, state, known)
     return O.orders_to_resync(O.upsert_order_headers(synced, state.documents, DEFAULT_NOW, CFG), plan, state)
 
 
