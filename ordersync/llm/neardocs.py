@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ DEPTH = 12
 NODE = 256
 #: Partners that one tree names for a document at first; the rest follow once groups are known.
 PARTNERS = 3
+#: Shingles of a block of documents that one task compares with another block.
+BLOCK = 1 << 20
 
 SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, tokens binary"
 
@@ -80,7 +82,8 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 def _nodes(path: np.ndarray) -> np.ndarray:
     """End of the node of each row of sorted paths: branch by one more token until a node is small.
 
-    A node that is still large at the end of the paths is cut into windows.
+    In a node that is still large at the end of the paths, each row has a window
+    of the next ones; `crowded_links` compares the others.
     """
     n, depth = path.shape
     end = np.full(n, n)
@@ -101,13 +104,13 @@ def _nodes(path: np.ndarray) -> np.ndarray:
     return np.minimum(end, np.arange(n) + NODE)
 
 
-def candidates(sets: DataFrame, trees: int, similarity: float, partners: int | None = None) -> DataFrame:
-    """Pairs (a, b, likeness) of different groups that share a small node of some tree and have like sketches.
+def candidates(sets: DataFrame, trees: int, similarity: float, partners: int) -> DataFrame:
+    """Pairs (a, b, likeness) of documents that share a small node of some tree and have like sketches.
 
     Every tree chooses its own order of the minwise tokens.  Documents sorted by
     that path are branched token by token; small nodes are compared
-    exhaustively, by sketch, and each document names its likest partners: so
-    many in each tree, or all.  `sets` tells each document's group so far.
+    exhaustively, by sketch, and each document names its likest partners, so
+    many in each tree.
     """
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,10 +125,9 @@ def candidates(sets: DataFrame, trees: int, similarity: float, partners: int | N
                         pa.array([x.tobytes() for x in paths], pa.binary()),
                         batch.column("doc_id"),
                         batch.column("n_shingles"),
-                        batch.column("component_id"),
                         pa.array([x.tobytes() for x in tokens.astype(np.uint8)], pa.binary()),
                     ],
-                    ["tree", "path", "doc_id", "n_shingles", "component_id", "sketch"],
+                    ["tree", "path", "doc_id", "n_shingles", "sketch"],
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +137,7 @@ def candidates(sets: DataFrame, trees: int, similarity: float, partners: int | N
             path = np.frombuffer(b"".join(batch.column("path").to_pylist()), ">u2").reshape(-1, DEPTH)
             tree = batch.column("tree").to_numpy()
             sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, TOKENS)
-            ids, n, group = (batch.column(c).to_numpy() for c in ("doc_id", "n_shingles", "component_id"))
+            ids, n = (batch.column(c).to_numpy() for c in ("doc_id", "n_shingles"))
             end = np.concatenate([i[0] + _nodes(path[i]) for i in np.split(np.arange(len(tree)), np.flatnonzero(np.diff(tree)) + 1)])
             found = []
             rows, lag = np.arange(len(ids)), 0
@@ -144,16 +146,12 @@ def candidates(sets: DataFrame, trees: int, similarity: float, partners: int | N
                 rows = rows[rows + lag < end[rows]]
                 one, two = rows, rows + lag
                 less, more = np.minimum(n[one], n[two]), np.maximum(n[one], n[two])
-                near = (less >= similarity * more) & (group[one] != group[two])
+                near = less >= similarity * more
                 one, two, less = one[near], two[near], less[near]
                 like = (sketch[one] == sketch[two]).mean(axis=1)
                 near = like >= similarity - 3.5 * np.sqrt(similarity * (1 - similarity) / np.minimum(less, TOKENS))
                 found.append((one[near], two[near], like[near]))
             one, two, like = (np.concatenate(x) for x in zip(*found)) if found else (rows, rows, rows)
-            if partners is None:
-                a, b = ids[one], ids[two]
-                yield pa.record_batch([np.minimum(a, b), np.maximum(a, b), like.astype(np.float64)], ["a", "b", "likeness"])
-                continue
             # Each document names its likest partners, of equals the smallest ids.
             me, partner, like = np.append(one, two), np.append(two, one), np.append(like, like)
             order = np.lexsort([ids[partner], -like, me])
@@ -162,7 +160,7 @@ def candidates(sets: DataFrame, trees: int, similarity: float, partners: int | N
             a, b = ids[me[named]], ids[partner[named]]
             yield pa.record_batch([np.minimum(a, b), np.maximum(a, b), like[named].astype(np.float64)], ["a", "b", "likeness"])
 
-    spread = sets.mapInArrow(branch, "tree int, path binary, doc_id long, n_shingles long, component_id long, sketch binary")
+    spread = sets.mapInArrow(branch, "tree int, path binary, doc_id long, n_shingles long, sketch binary")
     spread = spread.repartitionByRange("tree", "path", "doc_id").sortWithinPartitions("tree", "path", "doc_id")
     pairs = spread.mapInArrow(compare, "a long, b long, likeness double")
     return pairs.groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
@@ -187,6 +185,67 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return left.join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(confirm, "a long, b long")
 
 
+def _joining(table: pa.Table, share: int) -> pa.Table:
+    """Links (a, b) that join the groups of two blocks' documents, or of one block's, found on full sets."""
+    ids, group, block = (table.column(c).to_numpy().copy() for c in ("doc_id", "component_id", "own"))
+    sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+    n = np.array([len(x) for x in sets])
+    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(codes, np.cumsum(n)[:-1])
+    two, mine, links = len(np.unique(block)) > 1, np.zeros(len(names), bool), []
+    for i in range(len(ids) - 1):
+        other = (group[i + 1 :] != group[i]) & (100 * np.minimum(n[i + 1 :], n[i]) >= share * np.maximum(n[i + 1 :], n[i]))
+        if two:
+            other &= block[i + 1 :] != block[i]
+        other = i + 1 + np.flatnonzero(other)
+        if not len(other):
+            continue
+        mine[sets[i]] = True
+        common = np.add.reduceat(mine[np.concatenate([sets[j] for j in other])], np.cumsum(n[other]) - n[other], dtype=np.int64)
+        mine[sets[i]] = False
+        linked = other[100 * common >= share * (n[i] + n[other] - common)]
+        joined, first = np.unique(group[linked], return_index=True)
+        links += [(ids[i], ids[j]) for j in linked[first]]
+        group[np.isin(group, joined)] = group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table([a, b], ["a", "b"])
+
+
+def crowded_links(nodes: DataFrame, sets: Callable[[DataFrame], DataFrame], trees: int, similarity: float, scratch: Scratch) -> DataFrame:
+    """Links (a, b) between different groups in nodes where not every partner has been looked at.
+
+    These are large nodes, and those of documents marked `crowded`.  Paths are
+    only as long as a pair at the threshold shares in some tree all but once in
+    10^6 times.  A node's documents are cut into blocks; every pair of blocks is
+    compared on full sets, in a task of its own.  `sets` gives the shingles of ids.
+    """
+    depth = max([1, *(d for d in range(1, DEPTH) if (1 - similarity**d) ** trees <= 1e-6)])
+    share = round(similarity * 100)
+
+    def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), ">u2").reshape(-1, TOKENS).astype(np.uint64)
+            for tree in range(trees):
+                node = np.zeros(len(batch), np.uint64)
+                for token in np.random.default_rng(tree).permutation(TOKENS)[:depth]:
+                    node = mix(node + tokens[:, token], tree)
+                rest = ["doc_id", "n_shingles", "component_id", "crowded"]
+                yield pa.record_batch([node.view(np.int64), *(batch.column(c) for c in rest)], ["node", *rest])
+
+    spread = nodes.mapInArrow(branch, "node long, doc_id long, n_shingles long, component_id long, crowded boolean")
+    sizes = spread.groupBy("node").agg(
+        F.count("*").alias("n"), F.max("crowded").alias("crowded"), F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"),
+        F.min("component_id").alias("low"), F.max("component_id").alias("high"),
+    )
+    sizes = sizes.where(f"low < high and (crowded or n > {NODE})").select("node", "blocks")
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = spread.join(sizes, "node").select("node", "doc_id", "component_id", own.alias("own"), other.alias("other"))
+    placed = scratch.keep(placed, "crowds")
+    blocks = placed.join(sets(placed.select("doc_id").distinct()), "doc_id")
+    blocks = blocks.groupBy("node", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    return blocks.applyInArrow(lambda table: _joining(table, share), "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, trees: int = 16, scratch: Scratch | None = None
 ) -> DataFrame:
@@ -199,8 +258,9 @@ def near_duplicates(
     so copies cost nothing.  Other columns are ignored.
 
     `similarity` is used in whole hundredths.  Links are confirmed on full sets;
-    which pairs are looked at is up to the trees: a pair at the threshold is
-    missed by all of them about once in 10^8 times in a small group, more often among thousands of near copies.
+    which pairs are looked at is up to the trees: with 16 of them, a pair that
+    shares its minwise tokens as often as shingles is missed by all about once in
+    10^6 times, also among thousands of near copies.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     all_sets = scratch.keep(sketches(docs, shingle_words), "sketches")
@@ -209,7 +269,7 @@ def near_duplicates(
     groups = usable.groupBy(*print_).agg(F.min("doc_id").alias("first"), F.min_by("tokens", "doc_id").alias("tokens"))
     groups = scratch.keep(groups, "groups")
     nodes = groups.select(F.col("first").alias("doc_id"), "n_shingles", "tokens")
-    pairs = candidates(nodes.withColumn("component_id", F.col("doc_id")), trees, similarity, PARTNERS)
+    pairs = candidates(nodes, trees, similarity, PARTNERS)
     pairs = scratch.keep(pairs, "pairs")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,10 +277,12 @@ def near_duplicates(
             found = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), shingle_words)], pa.binary())
             yield pa.record_batch([batch.column(0), found], ["doc_id", "shingles"])
 
-    def links_of(pairs: DataFrame, name: str) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    def sets_of(ids: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-        sets = texts.mapInArrow(shingles, "doc_id long, shingles binary")
+        return texts.mapInArrow(shingles, "doc_id long, shingles binary").where("length(shingles) > 0")
+
+    def links_of(pairs: DataFrame, name: str) -> DataFrame:
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
         return scratch.keep(confirmed(pairs, sets, similarity), name)
 
     # First every document's likest partner; then what could still join two groups.
@@ -232,13 +294,12 @@ def near_duplicates(
     rest = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
     rest = rest.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     links = links.unionAll(links_of(scratch.keep(rest, "rest"), "links2"))
-    # Last, partners that a tree left unnamed: both sides had enough others, and are still in different groups.
+    # Last, partners that no tree named: a side had enough others, or the node was large.
     group = scratch.keep(components(links, scratch), "group2")
-    crowded = ends.groupBy(F.col("me").alias("doc_id")).count().where(F.col("count") >= PARTNERS)
-    crowded = nodes.join(crowded, "doc_id", "left_semi").join(of("doc_id"), "doc_id", "left")
-    crowded = crowded.withColumn("component_id", F.coalesce("of_doc_id", "doc_id"))
-    unnamed = candidates(crowded, trees, similarity).join(rest, ["a", "b"], "left_anti")
-    links = links.unionAll(links_of(scratch.keep(unnamed, "unnamed"), "links3"))
+    crowded = ends.groupBy(F.col("me").alias("doc_id")).count().where(F.col("count") >= PARTNERS).select("doc_id", F.lit(True).alias("crowded"))
+    grouped = nodes.join(crowded, "doc_id", "left").join(of("doc_id"), "doc_id", "left")
+    grouped = grouped.select("doc_id", "n_shingles", "tokens", F.coalesce("of_doc_id", "doc_id").alias("component_id"), F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    links = links.unionAll(scratch.keep(crowded_links(scratch.keep(grouped, "grouped"), sets_of, trees, similarity, scratch), "links3"))
     group = components(links, scratch)
 
     by_print = groups.join(group.withColumnRenamed("id", "first"), "first", "left")

@@ -146,6 +146,14 @@ def test_links_at_the_threshold_survive_many_likely_partners(spark):
     assert [r["component_id"] for r in got.orderBy("doc_id").collect()] == group
 
 
+def test_links_between_distant_ids_of_a_large_family(spark):
+    """Documents of one template, all just less alike than the threshold, but for pairs of distant ids."""
+    base = " ".join(f"word{i}" for i in range(298))
+    texts = [(i, f"{base} own{i} end{i}") for i in range(700)] + [(700 + i, f"{base} own{i} other{i}") for i in range(20)]
+    got = neardocs.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), similarity=0.99, shingle_words=3)
+    assert [r["component_id"] for r in got.orderBy("doc_id").collect()] == [*range(700), *range(20)]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)
