@@ -21,6 +21,9 @@ DEPTH = 12
 NODE = 256
 #: Partners that one tree names for a document at first; the rest follow once groups are known.
 PARTNERS = 3
+#: Standard deviations by which a pair's sketches may be less alike than the threshold.  None of 2.4 million random
+#: pairs at 0.8 and 0.85, with 6 to 400 shingles, was further off than 5.4; at 3.5 it was up to 1.2 in 1,000.
+MARGIN = 6
 #: Shingles of a block of documents that one task compares with another block.
 BLOCK = 1 << 20
 
@@ -149,7 +152,7 @@ def candidates(sets: DataFrame, trees: int, similarity: float, partners: int) ->
                 near = less >= similarity * more
                 one, two, less = one[near], two[near], less[near]
                 like = (sketch[one] == sketch[two]).mean(axis=1)
-                near = like >= similarity - 3.5 * np.sqrt(similarity * (1 - similarity) / np.minimum(less, TOKENS))
+                near = like >= np.maximum(similarity - MARGIN * np.sqrt(similarity * (1 - similarity) / np.minimum(less, TOKENS)), 1 / TOKENS)
                 found.append((one[near], two[near], like[near]))
             one, two, like = (np.concatenate(x) for x in zip(*found)) if found else (rows, rows, rows)
             # Each document names its likest partners, of equals the smallest ids.

@@ -154,6 +154,14 @@ def test_links_between_distant_ids_of_a_large_family(spark):
     assert [r["component_id"] for r in got.orderBy("doc_id").collect()] == [*range(700), *range(20)]
 
 
+def test_short_texts_with_unlike_sketches_link(spark):
+    """17 of 20 shingles are shared, but fewer than half of the minwise tokens."""
+    words = [f"w5368x{i}" for i in range(22)]
+    texts = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:19]))], "doc_id long, text string")
+    got = neardocs.near_duplicates(texts, similarity=0.85, shingle_words=3)
+    assert [r["component_id"] for r in got.collect()] == [1, 1]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(2)
