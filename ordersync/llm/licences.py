@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,9 +53,12 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
 )
 
-#: Every known sentence holds one of these; texts and sentences without them are passed over.
+#: All of `SENTENCES` hold one of these; texts without them are passed over, unless a caller's sentences do without.
 HINT = "(?i)licen[sc]e|copyright|permission|warranty|redistribut"
 
+#: What stands before a list item, such as `a)` or `(2)`; `2.` is a piece of its own.
+LIST_MARK = r"^[^\p{L}\p{N}]*(?:\p{N}{1,3}|\p{L})\)\s+"
+
 
 def normalised(sentence: Column) -> Column:
     """Lower case, with one space for every run of other characters than letters and digits."""
@@ -64,21 +68,31 @@ def normalised(sentence: Column) -> Column:
 def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: tuple = RULES) -> DataFrame:
     """One row for each licence found in a text: doc_id, licence, first_sentence, last_sentence, matched.
 
-    Texts are cut after `.`, `;`, `:`, `!` or `?` before white space, at line breaks that
-    end a paragraph or a sentence, and at list marks.  Normalised sentences map
-    to identifiers; a rule matches where its identifiers follow one another with
+    Texts are cut after `.`, `;`, `:`, `!` or `?` before white space, and at line breaks.
+    A known sentence is found where the words of one piece, or of several that
+    follow one another, are its own: so it may be wrapped, stand in a comment or
+    after a list mark.  A rule matches where its sentences follow one another with
     no other licence sentence between them.  A match inside a longer one is left
-    out.  Sentence numbers count all of a text's sentences from 0.
+    out.  Sentence numbers count all of a text's pieces from 0.
 
     NULL, empty and licence-free texts give no rows; repeated rows give theirs
     each.  Other columns are ignored.  Everything is a column expression on its
     row: there is no shuffle.
     """
-    known = F.create_map(*(F.lit(x) for i, s in sentences.items() for x in (s, i)))
-    parts = F.split("text", r"(?<=[.;:!?])\s+|\n+")
-    hinted = F.filter(F.transform(parts, lambda s, i: F.struct(i.alias("at"), s.alias("text"))), lambda x: x["text"].rlike(HINT))
-    named = F.transform(hinted, lambda x: F.struct(x["at"].alias("at"), F.try_element_at(known, normalised(x["text"])).alias("id")))
-    found = docs.where(F.col("text").rlike(HINT)).select("doc_id", F.filter(named, lambda x: x["id"].isNotNull()).alias("known"))
+    longest_first = sorted(sentences.items(), key=lambda x: -len(x[1]))
+    sought = F.array(*(F.struct(F.lit(i).alias("id"), F.lit(s).alias("words"), F.lit(len(s.split())).alias("n")) for i, s in longest_first))
+    parts = F.transform(F.split("text", r"(?<=[.;:!?])\s+|\n+"), lambda s, i: F.struct(i.alias("at"), normalised(F.regexp_replace(s, LIST_MARK, "")).alias("words")))
+    hinted = docs.where(F.col("text").rlike(HINT)) if all(re.search(HINT, s) for s in sentences.values()) else docs
+    hinted = hinted.select("doc_id", F.filter(parts, lambda x: x["words"] != "").alias("parts"))
+
+    def named(part: Column, i: Column) -> Column:
+        """The longest known sentence that begins with this piece, and the piece that ends it."""
+        begun = F.filter(sought, lambda k: F.startswith(k["words"], part["words"]))
+        length = lambda k: F.get(F.filter(F.sequence(F.lit(1), k["n"]), lambda m: F.array_join(F.slice("parts.words", i + 1, m), " ") == k["words"]), F.lit(0))
+        ended = F.transform(begun, lambda k: F.struct(part["at"].alias("at"), F.get("parts.at", i + length(k) - 1).alias("end"), k["id"].alias("id")))
+        return F.get(F.filter(ended, lambda x: x["end"].isNotNull()), F.lit(0))
+
+    found = hinted.select("doc_id", F.filter(F.transform("parts", named), lambda x: x.isNotNull()).alias("known"))
 
     def matches(licence: str, ids: tuple[str, ...]) -> Column:
         n, sought = len(ids), F.array(*map(F.lit, ids))
@@ -88,7 +102,7 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
             lambda i: F.struct(
                 F.lit(licence).alias("licence"),
                 F.element_at("known", i)["at"].alias("first_sentence"),
-                F.element_at("known", i + n - 1)["at"].alias("last_sentence"),
+                F.element_at("known", i + n - 1)["end"].alias("last_sentence"),
                 sought.alias("matched"),
             ),
         )
