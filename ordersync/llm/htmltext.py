@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,9 +20,11 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold article text.
 OUTSIDE = frozenset(
-    "applet aside audio button canvas datalist dialog embed fieldset footer form head iframe input label map menu meter"
-    " nav noframes noscript object option output progress script select style svg template textarea title video".split()
+    "applet audio button canvas datalist embed head iframe input label map meter noframes noscript object option output"
+    " progress script select style svg template textarea title video".split()
 )
+#: Elements that stand around an article, unless they hold it.
+BESIDE = frozenset("aside dialog fieldset footer form menu nav".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role attributes that name what stands around an article.
@@ -40,15 +43,15 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []  # text, tags in it, region
-        self.stack: list[tuple[str, bool, int]] = []  # element, outside the article, region
+        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []  # text, tags in it, region, elements around an article
+        self.stack: list[tuple[str, bool, int, tuple[int, ...]]] = []  # element, never article text, region, the same
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.around = 0
         self.named: set[int] = set()  # regions that are an <article> or <main>
 
     def cut(self) -> None:
         if line := " ".join("".join(self.text).split()):
-            self.lines.append((line, self.tags, self.stack[-1][2] if self.stack else 0))
+            self.lines.append((line, self.tags, *(self.stack[-1][2:] if self.stack else (0, ()))))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,12 +69,15 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, outside, region = self.stack[-1] if self.stack else ("", False, 0)
+        _, outside, region, around = self.stack[-1] if self.stack else ("", False, 0, ())
         if not outside:
             marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             header = tag == "header" and not any(x[0] in REGIONS for x in self.stack)
             hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-            outside = tag in OUTSIDE or header or hidden or tag not in ("html", "body", *REGIONS) and bool(marks and AROUND.search(marks))
+            outside = tag in OUTSIDE or hidden
+            if tag in BESIDE or header or tag not in ("html", "body", *REGIONS) and marks and AROUND.search(marks):
+                self.around += 1
+                around = (*around, self.around)
             if tag in (*REGIONS, "section", "div", "td"):
                 inner = region in self.named
                 if not inner:
@@ -79,7 +85,7 @@ class PageLines(HTMLParser):
                     region = self.regions
                     if tag in REGIONS:
                         self.named.add(region)
-        self.stack.append((tag, outside, region))
+        self.stack.append((tag, outside, region, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -100,25 +106,46 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
+def _smooth_ratios(lines: list[tuple[str, int, int, tuple[int, ...]]]) -> np.ndarray:
+    """Characters per tag of each line, smoothed with a Gaussian."""
+    ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
+    reach = np.arange(-2, 3)
+    weight = np.exp(-(reach**2) / 2)
+    return np.convolve(np.pad(ratio, 2, mode="edge"), weight / weight.sum(), mode="valid")
+
+
+def _without_surroundings(lines: list[tuple[str, int, int, tuple[int, ...]]], named: set[int]) -> list[tuple[str, int, int, tuple[int, ...]]]:
+    """Lines outside the elements that stand around an article; one that holds most of the dense text is no such element."""
+    if any(x[2] in named and not x[3] for x in lines):
+        return [x for x in lines if not x[3]]
+    article = [x for x in lines if x[2] in named] or lines
+    smooth = _smooth_ratios(article)
+    dense = [x for x, high in zip(article, smooth >= min(smooth.std(), smooth.max())) if high]
+    held = Counter()
+    for text, _, _, around in dense:
+        held.update(dict.fromkeys(around, len(text)))
+    half = sum(len(x[0]) for x in dense) / 2
+    return [x for x in lines if all(held[i] > half for i in x[3])]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in order, joined by two line breaks."""
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
     parser.cut()
-    lines = parser.lines
+    if not parser.lines:
+        return ""
+    lines = _without_surroundings(parser.lines, parser.named)
     if not lines:
         return ""
-    if parser.named & {region for _, _, region in lines}:
+    if parser.named & {x[2] for x in lines}:
         lines = [x for x in lines if x[2] in parser.named]
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
-    reach = np.arange(-2, 3)
-    weight = np.exp(-(reach**2) / 2)
-    smooth = np.convolve(np.pad(ratio, 2, mode="edge"), weight / weight.sum(), mode="valid")
-    regions = np.array([region for _, _, region in lines])
+    smooth = _smooth_ratios(lines)
+    regions = np.array([region for _, _, region, _ in lines])
     # Two clusters of regions: those with a line as dense as the page's deviation, and the rest.
     content = set(regions[smooth >= min(smooth.std(), smooth.max())].tolist())
-    return "\n\n".join(text for text, _, region in lines if region in content)
+    return "\n\n".join(text for text, _, region, _ in lines if region in content)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
@@ -128,7 +155,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
     to tags.  The ratios are smoothed with a Gaussian, and a threshold of one
     standard deviation picks the regions that hold content; all their lines are
     kept, short ones too.  Menus, headers, footers, sidebars, notices, adverts,
-    forms, scripts, styles and comments are left out by their elements and names.
+    forms, scripts, styles and comments are left out by their elements and names,
+    but not an element that holds the article or most of the dense text.
 
     NULL, empty and text-free pages give an empty text.  All rows and other
     columns stay; an existing column `text` is replaced.

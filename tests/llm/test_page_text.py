@@ -18,6 +18,9 @@ LONG = "A paragraph of the article that is long enough to be read as text, with
         (f"<main><p>{LONG}</p><form><p>{LONG}</p></form><section class='comments'><p>{LONG}</p></section></main>", LONG),
         (f"<article><header><h1>Head</h1></header><p>{LONG}\n  more&nbsp;text</p></article>", f"Head\n\n{LONG} more text"),
         ("<p>only this", "only this"),
+        (f"<form><nav><a>Home</a></nav><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></form>", f"Title\n\n{LONG}\n\n{LONG}"),
+        (f"<div class='site has-sidebar'><article><p>{LONG}</p></article><aside><p>{LONG}</p></aside></div>", LONG),
+        (f"<div class=no-comments><div><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div>", f"{LONG}\n\n{LONG}"),
     ],
 )
 def test_main_text(html, text):
