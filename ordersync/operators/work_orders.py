@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
@@ -250,6 +250,19 @@ def recipe_anomalies(responses: DataFrame, items: DataFrame, cfg: SyncConfig = S
             .select("finished_code", "kind", "components"))
 
 
+def too_wide(cfg: SyncConfig = SyncConfig()) -> Column:
+    """Whether a parsed job has a text that doesn't fit its staging column."""
+    widths = {**cfg.job_stage_widths, "stock_code": cfg.line_stage_widths["stock_code"]}
+    return F.greatest(*(F.coalesce(trimmed_length(c) > n, F.lit(False)) for c, n in widths.items()))
+
+
+def unfinished_jobs(jobs: DataFrame, state: State) -> DataFrame:
+    """Those of ``jobs`` (job_no) whose work order is not stored, or has no line yet."""
+    with_lines = (job_headers(state.documents)
+                  .join(state.lines.select("document_id"), "document_id", "left_semi").select("job_no"))
+    return jobs.select(norm_key("job_no").alias("job_no")).join(with_lines, "job_no", "left_anti")
+
+
 def work_order_rejects(responses: DataFrame, items: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
     """What the work-order sync must drop of acknowledged jobs, with a reason.
 
@@ -257,11 +270,9 @@ def work_order_rejects(responses: DataFrame, items: DataFrame, cfg: SyncConfig =
     dropped whole.  Of the others that have a recipe: an unknown finished good,
     a recipe without a usable yield, and each unknown component."""
     acks = acknowledged_jobs(responses).select(F.col("job_no").alias("key_norm"))
-    widths = {**cfg.job_stage_widths, "stock_code": cfg.line_stage_widths["stock_code"]}
-    wide = F.greatest(*(F.coalesce(trimmed_length(c) > n, F.lit(False)) for c, n in widths.items()))
     jobs = (P.parse_jobs(responses, cfg).join(acks, "key_norm", "left_semi")
             .select("key_norm", norm_key("stock_code").alias("good"),
-                    F.when(wide, F.lit("too_wide"))
+                    F.when(too_wide(cfg), F.lit("too_wide"))
                     .when(~norm_key("job_no").eqNullSafe(F.col("key_norm")), F.lit("number_mismatch"))
                     .alias("reason")))
     none = F.lit(None).cast("string").alias("code")

@@ -19,6 +19,7 @@ from ordersync.config import DEFAULT_NOW, SyncConfig
 from ordersync.functions import ts_lit, is_object, member, norm_key, parse_body
 from ordersync.operators import payloads as P
 from ordersync.operators import reports as RP
+from ordersync.operators import work_orders as W
 from ordersync.operators.relational import group_rank
 from ordersync.operators.replies import (
     REPLY_COLUMNS, acknowledged_jobs, distinct_replies, latest_replies, with_key_norm,
@@ -34,7 +35,7 @@ SNAPSHOT_AT = dt.datetime(2025, 2, 15)
 def _publish(spark: SparkSession, result: S.SyncResult, root: str, version: str) -> dict:
     tables = {**result.state.tables(), "outbox": result.outbox, "log": result.log,
               "rejects": result.rejects}
-    T.publish_tables(spark, tables, root, version)
+    T.publish_tables(spark, tables, root, version, T.state_last_ids(result.state))
     return T.read_version(spark, root, version)
 
 
@@ -45,10 +46,6 @@ def _summary(spark: SparkSession, written: dict, extra: dict | None = None) -> D
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def _state_from(written: dict) -> T.State:
-    return T.State(written["master_items"], written["doc_headers"], written["doc_lines"])
-
-
 def publish_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three state tables, unchanged, as the source's next version.
 
@@ -111,20 +108,20 @@ def run_new_orders(state: T.State, responses: DataFrame, now: dt.datetime,
     """The whole chain in two published phases.  Phase A: the report's unseen
     orders are synced with their items and their job messages built.
     Phase B: jobs whose message was acknowledged become work orders.  So do
-    jobs of earlier runs (``sent_before``, a DataFrame with ``job_no``) that
-    have no work order yet, as their replies may have landed since."""
+    jobs of earlier runs (``sent_before``, a DataFrame with ``job_no``) whose
+    work order is missing or has no lines yet, as their job or recipe reply may
+    have landed since."""
     spark = responses.sparkSession
     refs = P.distinct_references(P.parse_order_report(responses), cfg)
     fresh = RP.new_orders(refs, state.documents)
     a = S.sync_sales_orders(state, responses, now, cfg, orders=fresh)
     written_a = _publish(spark, a, root, "v000001-orders")
+    after_a = T.read_published_state(spark, root, "v000001-orders")
     sent = written_a["outbox"].select(norm_key("key").alias("job_no"))
     if sent_before is not None:
-        stored = written_a["doc_headers"].select(norm_key("number").alias("job_no"))
-        late = sent_before.select(norm_key("job_no").alias("job_no")).join(stored, "job_no", "left_anti")
-        sent = sent.unionByName(late).distinct()
+        sent = sent.unionByName(W.unfinished_jobs(sent_before, after_a)).distinct()
     acked = acknowledged_jobs(responses).join(sent, "job_no", "left_semi")
-    b = S.sync_work_orders(_state_from(written_a), responses, now, cfg, jobs=acked)
+    b = S.sync_work_orders(after_a, responses, now, cfg, jobs=acked)
     written_b = _publish(spark, b, root, "v000002-work-orders")
     return {"orders": written_a, "work_orders": written_b}
 
@@ -168,8 +165,8 @@ def _iterate(spark: SparkSession, data_dir: str, step, name: str, tables: tuple)
     rows, seen = [], {}
     while not rows or not rows[-1][-1]:
         n = len(rows) + 1
-        written = _publish(spark, step(state, responses), root, f"pass{n:04d}")
-        new_state = _state_from(written)
+        _publish(spark, step(state, responses), root, f"pass{n:04d}")
+        new_state = T.read_published_state(spark, root, f"pass{n:04d}")
         changes = state_changes(state, new_state)
         settled = sum(changes[t] for t in tables) == 0
         rows.append((n, changes["master_items"], changes["doc_headers"], changes["doc_lines"], settled))
@@ -220,6 +217,6 @@ def replay_order_history(spark: SparkSession, data_dir: str, now: dt.datetime =
         orders = batch.select(F.col("key_norm").alias("number"))
         res = S.sync_sales_orders(state, resp_k, now, CFG, orders=orders)
         written = _publish(spark, res, root, f"pass{k:04d}")
-        state = _state_from(written)
+        state = T.read_published_state(spark, root, f"pass{k:04d}")
         rows.append((k, batch.count(), written["doc_lines"].count()))
     return spark.createDataFrame(rows, "pass int, orders_applied bigint, lines_after bigint")

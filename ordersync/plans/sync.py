@@ -17,7 +17,7 @@ from ordersync.operators import jobs as J
 from ordersync.operators import orders as O
 from ordersync.operators import payloads as P
 from ordersync.operators import work_orders as W
-from ordersync.operators.relational import assign_ids, max_id
+from ordersync.operators.relational import assign_ids
 from ordersync.operators.replies import latest_replies
 from ordersync.sources import schemas as S
 from ordersync.sources.logs import comment_for
@@ -59,19 +59,19 @@ def sync_items(state: State, responses: DataFrame, now: dt.datetime = DEFAULT_NO
     status = I.item_reply_status(responses, cfg)
     items = I.upsert_items(state.items, I.applied_items(responses, cfg), now, cfg)
     spark = responses.sparkSession
-    return SyncResult(State(items, state.documents, state.lines), _empty(spark, S.OUTBOX),
+    return SyncResult(State(items, state.documents, state.lines, state.last_ids), _empty(spark, S.OUTBOX),
                       I.item_failures_log(status), I.item_rejects(status))
 
 
 # --- sales orders -------------------------------------------------------------------------
 
-def _upsert_headers(documents: DataFrame, rows: DataFrame) -> DataFrame:
+def _upsert_headers(state: State, rows: DataFrame) -> DataFrame:
     """Apply header rows from an upsert: rows with an id replace that header,
     rows without get new ids in number order."""
     upd = rows.filter(F.col("id").isNotNull())
     new = rows.filter(F.col("id").isNull()).drop("id")
-    kept = documents.join(upd.select("id"), "id", "left_anti")
-    new = assign_ids(new, ["number"], max_id(documents))
+    kept = state.documents.join(upd.select("id"), "id", "left_anti")
+    new = assign_ids(new, ["number"], state.last_id("doc_headers"))
     return kept.unionByName(upd.select(*S.DOCUMENTS.fieldNames())).unionByName(
         new.select(*S.DOCUMENTS.fieldNames()))
 
@@ -106,8 +106,7 @@ def sync_sales_orders(state: State, responses: DataFrame, now: dt.datetime = DEF
     known = items.select(norm_key("code").alias("code")).distinct().withColumn("known", F.lit(True))
     plan = materialize(O.line_plan(synced, staged, State(items, state.documents, state.lines), known))
 
-    documents = materialize(_upsert_headers(state.documents,
-                                            O.upsert_order_headers(synced, state.documents, now, cfg)))
+    documents = materialize(_upsert_headers(state, O.upsert_order_headers(synced, state.documents, now, cfg)))
     doc_ids = O.header_ids(documents)
     codes = W.item_ids(items)
 
@@ -136,12 +135,13 @@ def sync_sales_orders(state: State, responses: DataFrame, now: dt.datetime = DEF
         F.when(is_upd, nowc).otherwise(F.col("audit_date")).alias("audit_date"),
         F.when(is_upd, F.lit(cfg.audit_user)).otherwise(F.col("audit_user")).alias("audit_user"))
 
-    # inserted lines get ids in (document, staged position) order
+    # inserted lines get ids in (document, staged position) order, above every id given before
+    last_line = state.last_id("doc_lines")
     ins = (plan.filter(F.col("action") == "insert").drop("document_id")
            .join(doc_ids, "number").join(codes, "code"))
     ins = assign_ids(ins.select("document_id", "position", "item_id", "line_no", "ordered",
                                 "measure", "description", "warehouse"),
-                     ["document_id", "position"], max_id(state.lines))
+                     ["document_id", "position"], last_line)
     inserted = ins.select(
         "id", "document_id", "item_id", F.col("line_no").cast("string").alias("line_number"),
         F.lit(None).cast("string").alias("type"), F.col("ordered").alias("qty"),
@@ -155,7 +155,7 @@ def sync_sales_orders(state: State, responses: DataFrame, now: dt.datetime = DEF
     synced_docs = documents.join(synced.select(F.col("number").alias("_n")),
                                  norm_key("number") == F.col("_n"), "left_semi")
     lines = materialize(_refresh_flags(stored.unionByName(inserted), synced_docs))
-    new_state = State(items, documents, lines)
+    new_state = State(items, documents, lines, {**state.last_ids, "doc_lines": last_line})
 
     cand = J.job_candidates(new_state, cfg).join(
         synced_docs.select(F.col("number").alias("_num")), F.col("number") == F.col("_num"),
@@ -188,15 +188,15 @@ def sync_work_orders(state: State, responses: DataFrame, now: dt.datetime = DEFA
                      cfg: SyncConfig = SyncConfig(), jobs: DataFrame | None = None) -> SyncResult:
     """Upsert work-order headers for accepted jobs (or only ``jobs``, a
     DataFrame with ``job_no``), then update and add their output and input
-    lines from the recipes."""
+    lines from the recipes.  Jobs too wide for their staging columns are
+    rejected and change nothing."""
     nowc = ts_lit(now)
-    parsed = P.parse_jobs(responses, cfg)
+    parsed = P.parse_jobs(responses, cfg).filter(~W.too_wide(cfg))
     if jobs is not None:
         parsed = parsed.join(jobs.select(F.col("job_no").alias("key_norm")), "key_norm", "left_semi")
     parsed = materialize(parsed)
     hjobs = materialize(W.header_jobs(responses, cfg, parsed))
-    documents = materialize(_upsert_headers(state.documents,
-                                            W.upsert_work_order_headers(hjobs, state.documents, now, cfg)))
+    documents = materialize(_upsert_headers(state, W.upsert_work_order_headers(hjobs, state.documents, now, cfg)))
     st1 = State(state.items, documents, state.lines)
 
     reqs = materialize(J.component_requirements(responses, cfg, parsed))
@@ -221,11 +221,12 @@ def sync_work_orders(state: State, responses: DataFrame, now: dt.datetime = DEFA
         F.when(c, nowc).otherwise(F.col("audit_date")).alias("audit_date"),
         F.when(c, F.lit(cfg.audit_user)).otherwise(F.col("audit_user")).alias("audit_user"))
 
+    last_line = state.last_id("doc_lines")
     heads = documents.groupBy(norm_key("number").alias("number")).agg(F.min("id").alias("document_id"))
     new = (out_ins.unionByName(comp_ins.drop("position"), allowMissingColumns=True)
            .join(heads, "number"))
     new = assign_ids(new.withColumn("_ln", line_number_int("line_number")),
-                     ["document_id", "_ln", "item_id"], max_id(state.lines))
+                     ["document_id", "_ln", "item_id"], last_line)
     inserted = new.select(
         "id", "document_id", "item_id", "line_number", "type", "qty",
         F.lit(cfg.default_action_qty).cast("decimal(19,5)").alias("action_qty"), "uom",
@@ -250,5 +251,5 @@ def sync_work_orders(state: State, responses: DataFrame, now: dt.datetime = DEFA
         dropped.select(F.lit("job").alias("resource"), F.col("job_no").alias("key"),
                        F.lit(None).cast("int").alias("position"),
                        F.concat_ws(": ", "reason", "code").alias("reason")))
-    return SyncResult(State(state.items, documents, lines), _empty(responses.sparkSession, S.OUTBOX),
-                      log, rejects)
+    new_state = State(state.items, documents, lines, {**state.last_ids, "doc_lines": last_line})
+    return SyncResult(new_state, _empty(responses.sparkSession, S.OUTBOX), log, rejects)

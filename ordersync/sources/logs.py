@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersync.functions import ts_lit
-from ordersync.operators.replies import REPLY_COLUMNS, distinct_replies
+from ordersync.operators.replies import REPLY_COLUMNS
 from ordersync.sources.tables import row_id
 
 # Log comment per resource: the step that received the reply.
@@ -38,14 +38,14 @@ def comment_for(resource) -> F.Column:
 
 
 def payload_log_rows(responses: DataFrame) -> DataFrame:
-    """Log rows for landed replies: logged_at, json, comment, resource, key, row_id."""
-    r = distinct_replies(responses)
+    """Log rows for landed replies: logged_at, json, comment, resource, key, row_id.
+    Identical replies have one row_id and give one row."""
     keep = (F.col("resource").isin(*ALWAYS_LOGGED)
             | (F.col("resource").isin(*LOGGED_ON_FAILURE) & ~F.col("status").eqNullSafe(200)))
-    return r.filter(keep).select(
+    return responses.filter(keep).select(
         F.col("received_at").alias("logged_at"), F.col("body").alias("json"),
         comment_for(F.col("resource")).alias("comment"), "resource", "key",
-        row_id(*REPLY_COLUMNS).alias("row_id"))
+        row_id(*REPLY_COLUMNS).alias("row_id")).dropDuplicates(["row_id"])
 
 
 def outbox_log_rows(outbox: DataFrame, now: dt.datetime) -> DataFrame:

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersync.operators.relational import max_id
 from ordersync.sources.schemas import STATE_TABLES, TABLES
 
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "table_name string, path string, last_id long"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,16 +37,24 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class State:
-    """The warehouse state: item master, document headers, document lines."""
+    """The warehouse state: item master, document headers, document lines.
+
+    ``last_ids`` holds the highest id that a table ever gave out, as far as it
+    is known, so that ids of deleted rows are not given out again."""
 
     items: DataFrame
     documents: DataFrame
     lines: DataFrame
+    last_ids: dict = field(default_factory=dict)
 
     def tables(self) -> dict:
         return {"master_items": self.items, "doc_headers": self.documents,
                 "doc_lines": self.lines}
 
+    def last_id(self, table: str) -> int:
+        """The id after which the table's next new row is numbered."""
+        return max(max_id(self.tables()[table]), self.last_ids.get(table, 0))
+
 
 def read_state(spark: SparkSession, data_dir: str) -> State:
     return State(read_table(spark, data_dir, "master_items"),
@@ -98,22 +108,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 # --- versioned state -----------------------------------------------------------------
 
-def publish_tables(spark: SparkSession, tables: dict, root: str, version: str) -> str:
+def publish_tables(spark: SparkSession, tables: dict, root: str, version: str,
+                   last_ids: dict | None = None, carried: dict | None = None) -> str:
     """Write every table into ``root/<version>/`` and publish the version by
-    writing its manifest (table name -> folder) last.  Readers only see
+    writing its manifest (table name -> folders) last.  Readers only see
     versions whose manifest is complete, so a stopped write is never seen
     and the previous version stays readable.  A published version is never
-    overwritten; a stopped attempt's folders are left aside, not reused."""
+    overwritten; a stopped attempt's folders are left aside, not reused.
+
+    ``carried`` lists folders of earlier versions, per table, whose rows
+    belong to this version as well, so a run that only adds rows writes only
+    those.  ``last_ids`` keeps the highest id given out per table."""
     vdir = f"{root.rstrip('/')}/{version}"
     if is_published(spark, vdir):
         return vdir
     attempt = uuid.uuid4().hex[:8]
-    entries = []
+    last_ids = last_ids or {}
+    entries = [(name, path, last_ids.get(name)) for name, paths in (carried or {}).items() for path in paths]
     for name, df in tables.items():
         path = f"{vdir}/{name}-{attempt}"
         df.write.parquet(path)
-        entries.append((name, path))
-    manifest = spark.createDataFrame(entries, "table_name string, path string")
+        entries.append((name, path, last_ids.get(name)))
+    manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.json(f"{vdir}/{MANIFEST}")
     return vdir
 
@@ -126,9 +142,17 @@ def published_versions(spark: SparkSession, root: str) -> list[str]:
     return [v for v in list_dirs(spark, root) if is_published(spark, f"{root.rstrip('/')}/{v}")]
 
 
-def version_paths(spark: SparkSession, vdir: str) -> dict:
-    rows = spark.read.schema("table_name string, path string").json(f"{vdir}/{MANIFEST}").collect()
-    return {r["table_name"]: r["path"] for r in rows}
+def manifest_rows(spark: SparkSession, *vdirs: str) -> list:
+    """The manifests of several published versions, read together."""
+    return spark.read.schema(MANIFEST_SCHEMA).json([f"{v}/{MANIFEST}" for v in vdirs]).collect() if vdirs else []
+
+
+def version_paths(spark: SparkSession, *vdirs: str) -> dict:
+    """The folders of each table in these versions."""
+    out: dict = {}
+    for r in manifest_rows(spark, *vdirs):
+        out.setdefault(r["table_name"], []).append(r["path"])
+    return out
 
 
 def read_version(spark: SparkSession, root: str, version: str | None = None,
@@ -139,20 +163,27 @@ def read_version(spark: SparkSession, root: str, version: str | None = None,
         raise FileNotFoundError(f"no published version under {root}")
     version = version or versions[-1]
     out = {}
-    for table, path in version_paths(spark, f"{root.rstrip('/')}/{version}").items():
+    for table, paths in version_paths(spark, f"{root.rstrip('/')}/{version}").items():
         schema = (schemas or {}).get(table)
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        out[table] = reader.parquet(path)
+        out[table] = reader.parquet(*paths)
     return out
 
 
 def publish_state(spark: SparkSession, state: State, root: str, version: str) -> str:
-    return publish_tables(spark, state.tables(), root, version)
+    return publish_tables(spark, state.tables(), root, version, state_last_ids(state))
+
+
+def state_last_ids(state: State) -> dict:
+    return {table: state.last_id(table) for table in ("doc_headers", "doc_lines")}
 
 
 def read_published_state(spark: SparkSession, root: str, version: str | None = None) -> State:
+    """The state of one published version (the newest when not given)."""
+    version = version or published_versions(spark, root)[-1]
     t = read_version(spark, root, version, STATE_TABLES)
-    return State(t["master_items"], t["doc_headers"], t["doc_lines"])
+    ids = {r["table_name"]: r["last_id"] or 0 for r in manifest_rows(spark, f"{root.rstrip('/')}/{version}")}
+    return State(t["master_items"], t["doc_headers"], t["doc_lines"], ids)
 
 
 # --- append-only tables ------------------------------------------------------------------
