@@ -113,11 +113,16 @@ def order_replies(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataF
     payload cannot be staged, NULL when it can).  Reasons, first failing
     wins: not_json, no_order, bad_type, overflow.
     """
+    return check_orders(latest_ok(responses, "order"), cfg)
+
+
+def check_orders(replies: DataFrame, cfg: SyncConfig = SyncConfig(), keep: tuple = ()) -> DataFrame:
+    """Parse and validate successful order replies as in :func:`order_replies`,
+    one row each; ``keep`` names further columns to pass on."""
     hp, hs = cfg.header_parse_widths, cfg.header_stage_widths
-    latest = latest_ok(responses, "order")
     v = parse_body("body")
-    df = latest.select(F.col("key_norm").alias("number"), "key", "received_at",
-                       v.alias("v"))
+    df = replies.select(F.col("key_norm").alias("number"), "key", "received_at",
+                        v.alias("v"), *keep)
     df = df.select("*", member("v", "$.order").alias("o"))
     df = df.select("*", F.try_variant_get("o", ORDER_LINES, "array<variant>").alias("lines"))
     header_over = F.lit(False)
@@ -132,7 +137,7 @@ def order_replies(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataF
               .when(~is_object("o"), F.lit("no_order"))
               .when(F.exists(lines, _line_bad_type), F.lit("bad_type"))
               .when(overflow, F.lit("overflow")))
-    return df.select("number", "key", "received_at", "o", "lines", reason.alias("reason"))
+    return df.select("number", "key", "received_at", "o", "lines", reason.alias("reason"), *keep)
 
 
 def reject_payloads(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
