@@ -96,7 +96,7 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
 
     def matches(licence: str, ids: tuple[str, ...]) -> Column:
         n, sought = len(ids), F.array(*map(F.lit, ids))
-        places = F.filter(F.sequence(F.lit(1), F.size("known")), lambda i: F.slice(F.col("known.id"), i, n) == sought)
+        places = F.filter(F.transform("known", lambda _, i: i + 1), lambda i: F.slice(F.col("known.id"), i, n) == sought)
         return F.transform(
             places,
             lambda i: F.struct(
@@ -107,7 +107,7 @@ def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules:
             ),
         )
 
-    found = found.where(F.size("known") > 0).select("doc_id", reduce(F.concat, [matches(*r) for r in rules]).alias("all"))
+    found = found.select("doc_id", reduce(F.concat, [matches(*r) for r in rules]).alias("all"))
     longer = lambda x: F.exists(
         "all",
         lambda y: (y["first_sentence"] <= x["first_sentence"]) & (y["last_sentence"] >= x["last_sentence"]) & (F.size(y["matched"]) > F.size(x["matched"])),
