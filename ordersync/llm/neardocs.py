@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.llm.components import components
+from ordersync.llm.idfilters import id_filter
 from ordersync.llm.storage import Scratch
 from ordersync.llm.textarrays import lower_ascii, mix, pieces, prefix_sums, span_hashes, words
 
@@ -275,13 +277,18 @@ def near_duplicates(
     pairs = candidates(nodes, trees, similarity, PARTNERS)
     pairs = scratch.keep(pairs, "pairs")
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), shingle_words)], pa.binary())
-            yield pa.record_batch([batch.column(0), found], ["doc_id", "shingles"])
-
     def sets_of(ids: DataFrame) -> DataFrame:
-        texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+        """The shingles of these documents, and of a few others.  Texts are not shuffled."""
+        may_hold = id_filter(ids)
+
+        def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.filter(pc.is_valid(batch.column(0)))
+                batch = batch.filter(pa.array(may_hold(batch.column(0).to_numpy())))
+                found = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), shingle_words)], pa.binary())
+                yield pa.record_batch([batch.column(0), found], ["doc_id", "shingles"])
+
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
         return texts.mapInArrow(shingles, "doc_id long, shingles binary").where("length(shingles) > 0")
 
     def links_of(pairs: DataFrame, name: str) -> DataFrame:
