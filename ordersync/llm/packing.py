@@ -8,12 +8,16 @@ from pathlib import PurePath
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.llm.textarrays import lower_ascii, pieces
 from ordersync.llm.tokens import UnitCodes, distinct_units
 
+#: Text that the tokenizer gets at once; it takes many times as much memory.
+TEXT_BYTES = 1 << 20
+
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 # Byte classes: white space, letters, digits, other signs, and bytes of non-ASCII characters.
@@ -31,7 +35,7 @@ class WordTokenizer:
     The tokenizer splits text into letter runs, digits, sign runs and English
     contractions, and never joins ASCII characters of two classes.  Units are
     cut only there; what touches a non-ASCII character stays in one unit.
-    Strings that look like special tokens are ordinary text.
+    A text that holds a special token is a unit as a whole.
     """
 
     def __init__(self, path: str):
@@ -39,7 +43,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.full = Tokenizer.from_file(path)
-        self.full.encode_special_tokens = True
+        self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
         self.bare = Tokenizer(self.full.model)  # plain lower-case letters need no normalising or splitting
         self.codes = UnitCodes(self._encode)
 
@@ -50,6 +54,13 @@ class WordTokenizer:
         full = encode(self.full, [x for x, p in zip(units, plain) if not p])
         return [np.array(next(bare if p else full).ids, np.uint32).tobytes() for p in plain]
 
+    def _with_special(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which rows hold a special token."""
+        ends = np.ascontiguousarray(offsets, np.int64)
+        texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data)))
+        found = [pc.match_substring(texts, token).to_numpy(zero_copy_only=False) for token in self.special]
+        return np.logical_or.reduce(found) if found else np.zeros(len(texts), bool)
+
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in order, and the place of each row's first id."""
         if not len(data):
@@ -61,7 +72,11 @@ class WordTokenizer:
         cut[1:-1] &= ~((data[:-1] == ord("'")) & (right == _LETTER))  # a contraction such as 's
         cut[offsets] = True
         starts = np.flatnonzero(cut[:-1])
+        whole = self._with_special(data, offsets)
+        if whole.any():
+            starts = starts[~np.repeat(whole, np.diff(np.searchsorted(starts, offsets))) | np.isin(starts, offsets)]
         wide = np.add.reduceat((kind == _WIDE).astype(np.int32), starts) > 0
+        wide |= whole[np.searchsorted(offsets, starts, "right") - 1]
         data = np.where(np.repeat(wide, np.diff(np.append(starts, len(data)))), data, lower_ascii(data)) if wide.any() else lower_ascii(data)
         return self.codes.ids(distinct_units(data, starts), np.searchsorted(starts, offsets))
 
@@ -167,7 +182,7 @@ def pack_documents(
 
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            for piece in pieces(batch.column(1), 8 << 20):
+            for piece in pieces(batch.column(1), TEXT_BYTES):
                 ids, at = tokenizer(piece.data, piece.offsets)
                 for i in range(len(piece)):
                     packer.add(keys[piece.start + i], np.concatenate([ids[at[i] : at[i + 1]], end]))

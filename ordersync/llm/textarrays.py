@@ -71,17 +71,31 @@ def words(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, piece.offsets)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up = np.full(size, _BASE, np.uint64)
-    down = np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first `count` powers of `base`, modulo 2^64."""
+    found = np.full(count, base & _MASK, np.uint64)
+    found[0] = 1
+    return np.multiply.accumulate(found)
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2^64."""
-    return _powers(1 << max(16, int(size).bit_length()))
+#: Powers are products of one below `_STEP` and a multiple of it, so that no long table has to be kept.
+_STEP = 1 << 12
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_UP, _DOWN = _powers(_BASE, _STEP), _powers(_INVERSE, _STEP)
+
+
+def _far(base: int, count: int) -> np.ndarray:
+    return _powers(pow(base, _STEP, 1 << 64), count // _STEP + 1)
+
+
+def rising(count: int) -> np.ndarray:
+    """The first `count` powers of the hash base."""
+    return np.multiply.outer(_far(_BASE, count), _UP).ravel()[:count]
+
+
+def falling(at: np.ndarray) -> np.ndarray:
+    """The powers `at` of the hash base's inverse."""
+    return _far(_INVERSE, int(at.max(initial=0)))[at // _STEP] * _DOWN[at % _STEP]
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -100,13 +114,13 @@ def _byte_values(seed: int) -> np.ndarray:
 def prefix_sums(data: np.ndarray, seed: int = 0) -> np.ndarray:
     """Prefix sums of a positional hash; `span_hashes` reads spans off them."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(seed)[data] * powers(len(data) + 1)[0][: len(data)], out=sums[1:])
+    np.cumsum(_byte_values(seed)[data] * rising(len(data)), out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans: equal bytes get equal hashes wherever they lie."""
-    return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts] + (ends - starts).astype(np.uint64))
+    return mix((sums[ends] - sums[starts]) * falling(starts) + (ends - starts).astype(np.uint64))
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:

@@ -200,7 +200,13 @@ def test_top_k_matches_a_sort(vectors):
 
 def test_packing_keeps_every_token_once(docs, rows, none):
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
-    library = packing.WordTokenizer(path).full
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(path)
+    # Made-up texts with strings that the library takes for special tokens, or nearly.
+    special = ["<|endoftext|>", "É a<|endoftext|>B 12", "<|ENDOFTEXT|> <| endoftext|>", "x" * 50 + "<|startoftext|><|endoftext|>"]
+    rows = rows + [(5000 + i, text) for i, text in enumerate(special)]
+    docs = docs.select("doc_id", "text").unionAll(docs.sparkSession.createDataFrame(rows[-4:], "doc_id long, text string"))
     packed = packing.pack_documents(docs, path, length=256, windows=4, slack=8).collect()
     found, lengths = {}, {}
     for r in packed:
