@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordersync.llm.storage import Scratch
 from ordersync.llm.textarrays import PIECE_BYTES, pieces
+from ordersync.llm.workers import lean
 
 _ZSTD = "zstd"
 BLOCK = "bucket int, piece long, step int, body binary"
@@ -58,7 +59,7 @@ def cut_corpus(docs: DataFrame, scratch: Scratch, text: str = "text", limit: int
                 yield pa.record_batch([[number], pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["piece", "body"])
                 number += 1
 
-    return scratch.keep(docs.mapInArrow(run, "piece long, body binary"), "pieces")
+    return scratch.keep(docs.mapInArrow(lean(run), "piece long, body binary"), "pieces")
 
 
 def rows_of(body: bytes) -> pa.RecordBatch:

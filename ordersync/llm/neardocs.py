@@ -14,6 +14,7 @@ from ordersync.llm.components import components
 from ordersync.llm.idfilters import id_filter
 from ordersync.llm.storage import Scratch
 from ordersync.llm.textarrays import lower_ascii, mix, pieces, prefix_sums, span_hashes, words
+from ordersync.llm.workers import lean
 
 #: Minwise tokens of a document.
 TOKENS = 64
@@ -81,7 +82,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 tokens.append(_tokens(s).astype(">u2").tobytes() if len(s) else b"")
             yield pa.record_batch([batch.column(0), n, a, b, pa.array(tokens, pa.binary())], ["doc_id", "n_shingles", "print_a", "print_b", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SKETCH)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lean(run), SKETCH)
 
 
 def _nodes(path: np.ndarray) -> np.ndarray:
@@ -289,7 +290,7 @@ def near_duplicates(
                 yield pa.record_batch([batch.column(0), found], ["doc_id", "shingles"])
 
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        return texts.mapInArrow(shingles, "doc_id long, shingles binary").where("length(shingles) > 0")
+        return texts.mapInArrow(lean(shingles), "doc_id long, shingles binary").where("length(shingles) > 0")
 
     def links_of(pairs: DataFrame, name: str) -> DataFrame:
         sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersync.llm.textarrays import lower_ascii, pieces
 from ordersync.llm.tokens import UnitCodes, distinct_units
+from ordersync.llm.workers import lean
 
 #: Text that the tokenizer gets at once; it takes many times as much memory.
 TEXT_BYTES = 1 << 20
@@ -191,7 +192,7 @@ def pack_documents(
         yield emit()
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return columns.mapInArrow(pack, PIECES)
+    return columns.mapInArrow(lean(pack), PIECES)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

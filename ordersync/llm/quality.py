@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ordersync.llm.storage import Scratch
 from ordersync.llm.textarrays import pieces, prefix_sums, span_hashes, words
+from ordersync.llm.workers import lean
 
 #: Labelled rows that a model is fitted on, at most.
 TRAINING_ROWS = 20_000
@@ -78,7 +79,7 @@ def with_statistics(docs: DataFrame, text: str = "text", drop_text: bool = False
             struct = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(x)) for x in found.T], list(STATISTICS))
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in held), struct], [*names, "statistics"])
 
-    return docs.mapInArrow(run, T.StructType([*(docs.schema[x] for x in names), T.StructField("statistics", kind)]))
+    return docs.mapInArrow(lean(run), T.StructType([*(docs.schema[x] for x in names), T.StructField("statistics", kind)]))
 
 
 @dataclass(frozen=True)
