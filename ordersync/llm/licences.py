@@ -21,6 +21,12 @@ SENTENCES = {
     "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
     "gpl3-name": "this work is licensed under the gnu general public license version 3",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "lgpl21-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "mpl2-form": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "mit-project": "this project is licensed under the mit license",
+    "mit-project-file": "this project is licensed under the mit license see the license file for details",
     "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
@@ -45,6 +51,13 @@ RULES = (
     ("GPL-3.0-only", ("gpl3-name",)),
     ("GPL-3.0-or-later", ("gpl-free",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-warranty")),
+    ("GPL-2.0-or-later", ("gpl2-free",)),
+    ("GPL-2.0-or-later", ("gpl2-free", "gpl-warranty")),
+    ("LGPL-2.1-or-later", ("lgpl21-free",)),
+    ("MPL-2.0", ("mpl2-form",)),
+    ("ISC", ("isc-grant",)),
+    ("MIT", ("mit-project",)),
+    ("MIT", ("mit-project-file",)),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
@@ -53,6 +66,11 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
 )
 
+#: Each licence is also named by its line `SPDX-License-Identifier: <name>`.
+_NAMES = sorted({licence for licence, _ in RULES} | {"GPL-2.0-only"})
+SENTENCES |= {f"spdx-{name}": f"spdx license identifier {re.sub('[^a-z0-9]+', ' ', name.lower())}" for name in _NAMES}
+RULES += tuple((name, (f"spdx-{name}",)) for name in _NAMES)
+
 #: All of `SENTENCES` hold one of these; texts without them are passed over, unless a caller's sentences do without.
 HINT = "(?i)licen[sc]e|copyright|permission|warranty|redistribut"
 

@@ -41,3 +41,16 @@ def test_wrapped_licences_are_found_whole(spark, width, mark):
 def test_own_sentences_need_no_licence_word(spark):
     docs = spark.createDataFrame([(1, "Free for\nall uses.")], "doc_id long, text string")
     assert scan_licences(docs, {"free": "free for all uses"}, (("Free", ("free",)),)).count() == 1
+
+
+def test_short_notices(spark):
+    texts = {
+        "MIT": ["// SPDX-License-Identifier: MIT\nint main();", "This project is licensed under the MIT License - see the LICENSE file for details."],
+        "GPL-2.0-only": ["# SPDX-License-Identifier: GPL-2.0-only"],
+        "GPL-2.0-or-later": [GPL[0].replace("version 3", "version 2")],
+        "MPL-2.0": ["/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed"],
+        "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    }
+    rows = [(name, text) for name, found in texts.items() for text in found]
+    got = scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in got) == sorted((name, name) for name, _ in rows)
