@@ -6,8 +6,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ordersync.operators import jobs as J
-from ordersync.operators import work_orders as W
 from ordersync.plans import queries as Q
 from ordersync.sources import tables as T
 from ordersync.streaming import streams as ST
