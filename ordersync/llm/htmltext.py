@@ -20,7 +20,7 @@ BLOCKS = frozenset(
 )
 #: Elements that never hold article text.
 OUTSIDE = frozenset(
-    "applet audio button canvas datalist embed head iframe input label map meter noframes noscript object option output"
+    "applet audio button canvas datalist embed head iframe input meter noframes noscript object option"
     " progress script select style svg template textarea title video".split()
 )
 #: Elements that stand around an article, unless they hold it.
@@ -28,12 +28,34 @@ BESIDE = frozenset("aside dialog fieldset footer form menu nav".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role attributes that name what stands around an article.
-AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer"
-    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|replies|respond"
-    r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+AROUND = frozenset(
+    "ad ads advert advertisement advertisements advertising adverts banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter"
+    " notice notices pager pagination popup promo promos promotion related replies respond share sharing sidebar social"
+    " sponsor sponsored sponsors subscribe toolbar widget widgets".split()
 )
+#: Words that only say what kind of box or place such a name stands for.
+BOXES = frozenset(
+    "area articles bar block bottom box button buttons container form global header holder inner item items left link links"
+    " list main outer page panel post posts primary reader right row secondary section signup site slot stories thread top"
+    " unit user wrap wrapper".split()
+)
+_NAME_WORD = re.compile(r"[^\W\d_]+")
+_CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+
+
+def stands_around(names: str) -> bool:
+    """Does one of these names, as a whole, say that an element stands around an article?
+
+    `comment-list`, `siteFooter` and `ad_2` do.  `share-price`, `ad-hoc`, `related-work`
+    and `has-sidebar` don't: each has a word that is about something else."""
+    for name in names.split():
+        words = {w.lower() for w in _NAME_WORD.findall(_CAMEL.sub(" ", name))}
+        if words & AROUND and words <= AROUND | BOXES:
+            return True
+    return False
+
+
 #: Elements that may hold an article as a whole.
 REGIONS = ("article", "main")
 
@@ -75,7 +97,7 @@ class PageLines(HTMLParser):
             header = tag == "header" and not any(x[0] in REGIONS for x in self.stack)
             hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
             outside = tag in OUTSIDE or hidden
-            if tag in BESIDE or header or tag not in ("html", "body", *REGIONS) and marks and AROUND.search(marks):
+            if tag in BESIDE or header or tag not in ("html", "body", *REGIONS) and stands_around(marks):
                 self.around += 1
                 around = (*around, self.around)
             if tag in (*REGIONS, "section", "div", "td"):
@@ -155,8 +177,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
     to tags.  The ratios are smoothed with a Gaussian, and a threshold of one
     standard deviation picks the regions that hold content; all their lines are
     kept, short ones too.  Menus, headers, footers, sidebars, notices, adverts,
-    forms, scripts, styles and comments are left out by their elements and names,
-    but not an element that holds the article or most of the dense text.
+    forms, scripts, styles and comments are left out by their elements and whole
+    names, but not an element that holds the article or most of the dense text.
 
     NULL, empty and text-free pages give an empty text.  All rows and other
     columns stay; an existing column `text` is replaced.

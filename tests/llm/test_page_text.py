@@ -21,6 +21,21 @@ LONG = "A paragraph of the article that is long enough to be read as text, with
         (f"<form><nav><a>Home</a></nav><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></form>", f"Title\n\n{LONG}\n\n{LONG}"),
         (f"<div class='site has-sidebar'><article><p>{LONG}</p></article><aside><p>{LONG}</p></aside></div>", LONG),
         (f"<div class=no-comments><div><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div></div>", f"{LONG}\n\n{LONG}"),
+        (
+            f"<article><p>{LONG}</p><section class='share-price'><p>Up.</p></section><section class=ad-hoc><p>Two.</p></section>"
+            f"<section id=related-work><p>{LONG}</p></section><p><label>A label.</label></p><output>Three.</output></article>",
+            f"{LONG}\n\nUp.\n\nTwo.\n\n{LONG}\n\nA label.\n\nThree.",
+        ),
+        (
+            f"<article><p>{LONG}</p><form><label>Mail</label></form><div class='box comment-list'><p>{LONG}</p></div>"
+            f"<div id=siteFooter><p>{LONG}</p></div><div class=ad_2>Buy</div><div class='cookie-notice'>{LONG}</div></article>",
+            LONG,
+        ),
+        (
+            f"<div id=page><div class=top-nav><a>A</a></div><h1>Title</h1><p>{LONG}</p><div class=related-work><p>{LONG}</p></div>"
+            f"</div><div class=reader-comments><p>{LONG}</p></div>",
+            f"Title\n\n{LONG}\n\n{LONG}",
+        ),
     ],
 )
 def test_main_text(html, text):
