@@ -248,11 +248,15 @@ def width_violations(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> Da
 
 def parse_jobs(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
     """Typed job rows of the latest successful job replies holding a ``$.job`` object."""
+    return job_rows(latest_ok(responses, "job"), cfg)
+
+
+def job_rows(replies: DataFrame, cfg: SyncConfig = SyncConfig(), keep: tuple = ()) -> DataFrame:
+    """Typed job rows of these replies (key_norm, body), with the columns ``keep``."""
     w = cfg.job_parse_widths
-    latest = latest_ok(responses, "job")
-    df = latest.select("key_norm", member(parse_body("body"), "$.job").alias("j"))
+    df = replies.select("key_norm", *keep, member(parse_body("body"), "$.job").alias("j"))
     return (df.filter(is_object("j"))
-            .select("key_norm",
+            .select("key_norm", *keep,
                     member_text("j", "$.job_no", w["job_no"]).alias("job_no"),
                     member_text("j", "$.job_description", w["job_description"]).alias("job_description"),
                     member_timestamp("j", "$.date_created").alias("date_created"),
