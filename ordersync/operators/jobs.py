@@ -83,13 +83,17 @@ def component_requirements(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
     with decimal arithmetic: the quotient is decimal(38,19), the product
     decimal(38,6), the result rounded half away from zero to 5 decimals.
     Zero or NULL yield, or NULL job quantity, gives no rows."""
-    jobs = accepted_jobs(responses, cfg, jobs)
     comps = components if components is not None else P.explode_recipes(responses, cfg)
+    return scale_recipes(accepted_jobs(responses, cfg, jobs), comps)
+
+
+def scale_recipes(jobs: DataFrame, comps: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Recipe lines of each job's finished good, and of equal columns ``keep``, scaled to the job."""
     j = jobs.select(F.col("key_norm").alias("job_no"), norm_key("stock_code").alias("finished_code"),
-                    "quantity", "warehouse_code")
+                    "quantity", "warehouse_code", *keep)
     scale = F.try_divide(F.col("quantity_required"), F.col("recipe_yield"))
     required = F.try_multiply(scale, F.col("quantity")).try_cast("decimal(19,5)")
-    return (j.join(comps, "finished_code")
+    return (j.join(comps, ["finished_code", *keep])
             .filter(F.col("recipe_yield").isNotNull() & (F.col("recipe_yield") != 0)
                     & F.col("quantity").isNotNull())
             .select("job_no", "position", norm_key("stock_code").alias("component_code"),

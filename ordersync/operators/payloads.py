@@ -271,22 +271,26 @@ def job_rows(replies: DataFrame, cfg: SyncConfig = SyncConfig(), keep: tuple = (
 def recipe_replies(responses: DataFrame) -> DataFrame:
     """Latest successful recipe reply per finished-good code holding a
     ``$.stock_recipe`` object: finished_code, recipe_yield, lines."""
-    latest = latest_ok(responses, "recipe")
-    df = latest.select(F.col("key_norm").alias("finished_code"),
-                       member(parse_body("body"), "$.stock_recipe").alias("r"))
+    return recipe_rows(latest_ok(responses, "recipe"))
+
+
+def recipe_rows(replies: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Yield and lines of these recipe replies (key_norm, body), with the columns ``keep``."""
+    df = replies.select(F.col("key_norm").alias("finished_code"), *keep,
+                        member(parse_body("body"), "$.stock_recipe").alias("r"))
     return (df.filter(is_object("r"))
-            .select("finished_code",
+            .select("finished_code", *keep,
                     member_decimal("r", "$.recipe_yield", 19, 3).alias("recipe_yield"),
                     F.try_variant_get("r", "$.recipe_lines", "array<variant>").alias("lines")))
 
 
 def explode_recipes(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
-                    recipes: DataFrame | None = None) -> DataFrame:
-    """One component row per recipe line, with the recipe's yield."""
+                    recipes: DataFrame | None = None, keep: tuple = ()) -> DataFrame:
+    """One component row per recipe line, with the recipe's yield and columns ``keep``."""
     rec = recipes if recipes is not None else recipe_replies(responses)
-    return (rec.select("finished_code", "recipe_yield",
+    return (rec.select("finished_code", *keep, "recipe_yield",
                        F.posexplode("lines").alias("position", "e"))
-            .select("finished_code", F.col("position").cast("int"),
+            .select("finished_code", *keep, F.col("position").cast("int"),
                     member_text("e", "$.stock_code", cfg.recipe_code_width).alias("stock_code"),
                     member_decimal("e", "$.quantity_required", 19, 3).alias("quantity_required"),
                     "recipe_yield"))

@@ -3,21 +3,24 @@
 A job becomes a work order once it is acknowledged and its job reply has landed;
 its lines follow once the recipe of its finished good is there, which may be days
 later.  The day of each step is found for all jobs at once from what was known at
-the end of each day.  The runs then follow one another, each from the newest
-published state version, and write only new headers and lines.
+the end of each day, and so are the rows that each run adds.  Each run publishes
+the newest state version with its own new headers and lines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersync.config import SyncConfig
-from ordersync.functions import norm_key
+from ordersync.functions import line_number_int, norm_key
+from ordersync.operators import jobs as J
 from ordersync.operators import payloads as P
 from ordersync.operators import work_orders as W
+from ordersync.operators.relational import assign_ids
 from ordersync.operators.replies import REPLY_COLUMNS, with_key_norm
 from ordersync.plans import sync as S
 from ordersync.plans.daily import replies_as_of
@@ -84,25 +87,64 @@ def run_inputs(jobs: DataFrame, responses: DataFrame) -> DataFrame:
             .unionByName(replies_as_of(goods, responses, "recipe")).select("day", *REPLY_COLUMNS))
 
 
-def run_day(spark: SparkSession, root: str, version: str, replies: DataFrame | None, now: dt.datetime,
-            cfg: SyncConfig = CFG) -> str:
-    """One run: from the newest version under ``root`` to the next.
-
-    ``replies`` are those of jobs without a header or without lines; None has
-    nothing to do.  Rows of earlier runs stay, so their folders are carried on."""
+def new_rows(state: T.State, jobs: DataFrame, inputs: DataFrame, cfg: SyncConfig = CFG) -> tuple[DataFrame, DataFrame]:
+    """Headers and lines that the runs add to ``state``, each with the day of its run.
+
+    Ids rise from run to run, as if the runs had followed one another."""
+    spark = inputs.sparkSession
+    now = F.expr("cast(day AS timestamp_ntz) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND")
+    empty = T.State(state.items, spark.createDataFrame([], state.documents.schema), spark.createDataFrame([], state.lines.schema))
+
+    def replies(resource: str) -> DataFrame:
+        return with_key_norm(inputs.filter(F.col("resource") == resource))
+
+    known = P.job_rows(replies("job"), cfg, ("day",))
+    first = jobs.select("key_norm", F.col("header_day").alias("day"))
+    headers = W.upsert_work_order_headers(known.join(first, ["key_norm", "day"], "left_semi"), empty.documents, cfg=cfg).drop("id")
+    headers = headers.join(first, norm_key("number") == F.col("key_norm")).drop("key_norm")
+    headers = S.materialize(assign_ids(headers, ["day", "number"], state.last_id("doc_headers")))
+
+    then = jobs.select("key_norm", F.col("line_day").alias("day")).filter("day IS NOT NULL")
+    complete = known.join(then, ["key_norm", "day"], "left_semi")
+    components = P.explode_recipes(inputs, cfg, P.recipe_rows(replies("recipe"), ("day",)), ("day",))
+    outputs = W.insert_output_line(complete, empty, cfg=cfg)
+    parts = W.insert_component_lines(J.scale_recipes(complete, components, ("day",)), empty, outputs, cfg=cfg)
+    heads = (state.documents.select("id", "number").unionByName(headers.select("id", "number"))
+             .groupBy(norm_key("number").alias("number")).agg(F.min("id").alias("document_id")))
+    lines = (outputs.unionByName(parts.drop("position"), allowMissingColumns=True).join(heads, "number")
+             .join(then.withColumnRenamed("key_norm", "number"), "number")
+             .withColumn("audit_date", now).withColumn("_ln", line_number_int("line_number")))
+    lines = assign_ids(lines, ["day", "document_id", "_ln", "item_id"], state.last_id("doc_lines"))
+    days = lines.select("id", "day")
+    return headers.select(*state.documents.columns, "day"), S.work_order_lines(lines, cfg).join(days, "id").select(*state.lines.columns, "day")
+
+
+def publish_runs(spark: SparkSession, root: str, days: list[dt.date], jobs: DataFrame, inputs: DataFrame,
+                 cfg: SyncConfig = CFG) -> None:
+    """Publish one version per day after the newest one under ``root``.
+
+    The rows of all runs are computed together and laid out by day.  A version
+    lists the folders of the one before it and those of its own day."""
     newest = T.published_versions(spark, root)[-1]
+    days = [d for d in days if d.isoformat() > newest]
+    if not days:
+        return
     state = T.read_published_state(spark, root, newest)
     paths = T.version_paths(spark, f"{root}/{newest}")
-    carried = {t: paths[t] for t in state.tables()}
-    if replies is None:
-        return T.publish_tables(spark, {}, root, version, state.last_ids, carried)
-    jobs = with_key_norm(replies.filter(F.col("resource") == "job")).select("key_norm")
-    heads = state.documents.join(jobs, norm_key("number") == F.col("key_norm"), "left_semi")
-    unfinished = T.State(state.items, heads, spark.createDataFrame([], state.lines.schema), state.last_ids)
-    result = S.sync_work_orders(unfinished, replies, now, cfg)
-    tables = {"doc_headers": result.state.documents.join(heads.select("id"), "id", "left_anti"),
-              "doc_lines": result.state.lines, "rejects": result.rejects}
-    return T.publish_tables(spark, tables, root, version, T.state_last_ids(result.state), carried)
+    last_ids = T.state_last_ids(state)
+    later = lambda c: F.when(F.col(c) >= F.lit(days[0]), F.col(c)).alias(c)
+    left = jobs.select("key_norm", later("header_day"), later("line_day"))
+    folder, added = f"{root}/rows-{uuid.uuid4().hex[:8]}", {}
+    for table, rows in zip(("doc_headers", "doc_lines"), new_rows(state, left, inputs, cfg)):
+        written = T.write_table(rows, f"{folder}/{table}", ["day"])
+        for day, last in written.groupBy("day").agg(F.max("id")).collect():
+            added[table, day] = last
+    for day in days:
+        for table in ("doc_headers", "doc_lines"):
+            if (table, day) in added:
+                paths[table] = [*paths[table], f"{folder}/{table}/day={day.isoformat()}"]
+                last_ids[table] = added[table, day]
+        T.publish_tables(spark, {}, root, day.isoformat(), last_ids, paths)
 
 
 def daily_work_order_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -127,12 +169,10 @@ def daily_work_order_runs(spark: SparkSession, data_dir: str, root: str | None =
     counts = (reply_days(responses, *SOURCES).select("day").distinct().join(steps, "day", "left").groupBy("day")
               .agg(*(F.coalesce(F.sum(c), none).alias(c) for c in ("headers", "completed", "late"))))
     T.append_distinct(payload_log_rows(responses.filter(F.col("resource").isin(*SOURCES))), payload_log_path(spark, data_dir))
-    T.publish_state(spark, stored, root, "0000-stored")
     rows, waiting = [], 0
     for day, headers, completed, late in sorted(counts.collect()):
         waiting += headers - completed
         rows.append((day, headers, completed, late, waiting))
-        if not T.is_published(spark, f"{root}/{day.isoformat()}"):
-            replies = inputs.filter(F.col("day") == F.lit(day)).select(*REPLY_COLUMNS) if headers or completed else None
-            run_day(spark, root, day.isoformat(), replies, dt.datetime.combine(day, dt.time.max))
+    T.publish_state(spark, stored, root, "0000-stored")
+    publish_runs(spark, root, [r[0] for r in rows], jobs, inputs)
     return spark.createDataFrame(rows, "day date, headers long, completed long, late long, waiting long")

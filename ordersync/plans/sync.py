@@ -184,6 +184,16 @@ def sync_sales_orders(state: State, responses: DataFrame, now: dt.datetime = DEF
 
 # --- work orders ----------------------------------------------------------------------------
 
+def work_order_lines(new: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
+    """New output and input lines, with ids, as rows of the line table."""
+    return new.select(
+        "id", "document_id", "item_id", "line_number", "type", "qty",
+        F.lit(cfg.default_action_qty).cast("decimal(19,5)").alias("action_qty"), "uom",
+        F.lit(None).cast("string").alias("comment"), "from_location", "to_location",
+        "completed", F.lit(None).cast("boolean").alias("multiple_entries"),
+        "audit_date", "audit_user")
+
+
 def sync_work_orders(state: State, responses: DataFrame, now: dt.datetime = DEFAULT_NOW,
                      cfg: SyncConfig = SyncConfig(), jobs: DataFrame | None = None) -> SyncResult:
     """Upsert work-order headers for accepted jobs (or only ``jobs``, a
@@ -227,13 +237,7 @@ def sync_work_orders(state: State, responses: DataFrame, now: dt.datetime = DEFA
            .join(heads, "number"))
     new = assign_ids(new.withColumn("_ln", line_number_int("line_number")),
                      ["document_id", "_ln", "item_id"], last_line)
-    inserted = new.select(
-        "id", "document_id", "item_id", "line_number", "type", "qty",
-        F.lit(cfg.default_action_qty).cast("decimal(19,5)").alias("action_qty"), "uom",
-        F.lit(None).cast("string").alias("comment"), "from_location", "to_location",
-        "completed", F.lit(None).cast("boolean").alias("multiple_entries"),
-        "audit_date", "audit_user")
-    lines = materialize(stored.unionByName(inserted))
+    lines = materialize(stored.unionByName(work_order_lines(new, cfg)))
 
     failed_jobs = (latest_replies(responses, "job").filter(~F.col("status").eqNullSafe(200)))
     failed_recipes = (latest_replies(responses, "recipe").filter(~F.col("status").eqNullSafe(200))
