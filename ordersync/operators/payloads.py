@@ -68,13 +68,17 @@ def stock_item_replies(responses: DataFrame) -> DataFrame:
 def parse_stock_items(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
     """Typed stock-item rows of the latest successful item replies whose
     ``$.stockitem`` is one JSON object."""
+    return stock_item_rows(stock_item_replies(responses).filter(F.col("status") == 200), cfg)
+
+
+def stock_item_rows(replies: DataFrame, cfg: SyncConfig = SyncConfig(), keep: tuple = ()) -> DataFrame:
+    """Typed rows of these successful item replies (key_norm, si, received_at), with the columns ``keep``."""
     w = cfg.item_parse_widths
     act = member("si", "$.active")
     act_text = F.try_variant_get(act, "$", "string")
     active = (json_kind(act).isin("string", "boolean") & (F.upper(act_text) == "TRUE"))
-    return (stock_item_replies(responses)
-            .filter((F.col("status") == 200) & (is_object("si")))
-            .select("key_norm",
+    return (replies.filter(is_object("si"))
+            .select("key_norm", *keep,
                     member_text("si", "$.stock_code", w["stock_code"]).alias("stock_code"),
                     member_text("si", "$.stock_description", w["stock_description"]).alias("stock_description"),
                     member_text("si", "$.measure", w["measure"]).alias("measure"),
@@ -181,13 +185,13 @@ def _typed_line(cfg: SyncConfig):
 
 
 def order_payloads(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
-                   replies: DataFrame | None = None) -> DataFrame:
+                   replies: DataFrame | None = None, keep: tuple = ()) -> DataFrame:
     """Every latest successful order reply parsed once into typed columns:
     number, key, received_at, reason, the header fields and ``staged``, the
-    order lines as an array of typed structs.  Headers, staged lines and
+    order lines as an array of typed structs, with the columns ``keep``.  Headers, staged lines and
     reject reasons are all projections of this one pass over the JSON."""
     rep = replies if replies is not None else order_replies(responses, cfg)
-    return rep.select("number", "key", "received_at", "reason", *_header_columns(cfg),
+    return rep.select("number", "key", "received_at", "reason", *keep, *_header_columns(cfg),
                       F.transform("lines", _typed_line(cfg)).alias("staged"))
 
 

@@ -4,7 +4,7 @@ Each run reads the landed tables, computes the new state with
 :mod:`ordersync.plans.sync`, publishes it as a new state version (readers
 see all three tables of a version or none), writes the outbox, payload log
 and rejects beside it, and returns a summary of what it wrote.  Iterating
-runs (fixpoint, settle, replay) cut the lineage after every pass by
+runs (fixpoint, settle) cut the lineage after every pass by
 publishing the pass's state and reading it back.
 """
 
@@ -16,14 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
-from ordersync.functions import ts_lit, is_object, member, norm_key, parse_body
+from ordersync.functions import ts_lit, norm_key
 from ordersync.operators import payloads as P
 from ordersync.operators import reports as RP
 from ordersync.operators import work_orders as W
-from ordersync.operators.relational import group_rank
-from ordersync.operators.replies import (
-    REPLY_COLUMNS, acknowledged_jobs, distinct_replies, latest_replies, with_key_norm,
-)
+from ordersync.operators.replies import REPLY_COLUMNS, acknowledged_jobs, latest_replies
 from ordersync.sources.logs import payload_log_rows
 from ordersync.plans import sync as S
 from ordersync.sources import tables as T
@@ -189,34 +186,3 @@ def work_order_settle(spark: SparkSession, data_dir: str, now: dt.datetime = DEF
     """Repeat the work-order sync until work-order lines stop changing; one row per pass."""
     return _iterate(spark, data_dir, lambda st, r: S.sync_work_orders(st, r, now, CFG),
                     "work_order_settle", ("doc_lines",))
-
-
-def order_versions(responses: DataFrame) -> DataFrame:
-    """Successful order replies holding ``$.order``, numbered per order in the
-    order received (ties: greater body later)."""
-    rows = (with_key_norm(distinct_replies(responses))
-            .filter((F.col("resource") == "order") & (F.col("status") == 200))
-            .filter(is_object(member(parse_body("body"), "$.order"))))
-    return group_rank(rows, ["key_norm"], ["received_at", "body", "key", "status_text"], "version")
-
-
-def replay_order_history(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Rebuild the state by applying every successful order reply version in
-    the order received: pass k syncs the k-th version of every order that has
-    one.  One row per pass."""
-    responses = T.read_responses(spark, data_dir)
-    root = T.new_run_dir(spark, "replay_order_history")
-    versions = T.write_table(order_versions(responses), f"{root}/versions")
-    others = responses.filter(F.col("resource") != "order")
-    last = versions.agg(F.max("version")).first()[0] or 0
-    state = T.read_state(spark, data_dir)
-    rows = []
-    for k in range(1, last + 1):
-        batch = versions.filter(F.col("version") == k)
-        resp_k = others.unionByName(batch.select(*responses.columns))
-        orders = batch.select(F.col("key_norm").alias("number"))
-        res = S.sync_sales_orders(state, resp_k, now, CFG, orders=orders)
-        written = _publish(spark, res, root, f"pass{k:04d}")
-        state = T.read_published_state(spark, root, f"pass{k:04d}")
-        rows.append((k, batch.count(), written["doc_lines"].count()))
-    return spark.createDataFrame(rows, "pass int, orders_applied bigint, lines_after bigint")
