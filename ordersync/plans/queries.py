@@ -23,6 +23,7 @@ from ordersync.operators import payloads as P
 from ordersync.operators import replies as R
 from ordersync.operators import reports as RP
 from ordersync.operators import work_orders as W
+from ordersync.operators import structure
 from ordersync.operators.classifier import item_category_classifier as _classify
 from ordersync.plans.sync import materialize
 from ordersync.sources import tables as T
@@ -401,6 +402,12 @@ def fetch_failure_rates(spark, data_dir):
     return RP.fetch_failure_rates(_resp(spark, data_dir))
 
 
+def reply_structure(spark, data_dir):
+    """Members and types found in successful replies, with when they were seen first and
+    last, so that a changed interface shows before it breaks the sync."""
+    return structure.reply_structure(_resp(spark, data_dir))
+
+
 def refetch_waste(spark, data_dir):
     """Keys fetched more than once and how often the answer changed."""
     return RP.refetch_waste(_resp(spark, data_dir))
