@@ -51,11 +51,11 @@ LATEST_COLUMNS = ["resource", "key_norm", "key", "status", "status_text", "body"
 
 # --- framework ----------------------------------------------------------------------------
 
-def response_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    """Landed replies as a stream.  ``source`` is a folder of reply files, or
-    one parquet file (then its folder is watched for that name)."""
+def response_stream(spark: SparkSession, source: str, max_files: int | None = None, schema=RESPONSES) -> DataFrame:
+    """Landed replies (or rows of another ``schema``) as a stream.  ``source`` is a folder
+    of files, or one parquet file (then its folder is watched for that name)."""
     # By default files a week older than the newest one are skipped; landed replies never age out.
-    reader = spark.readStream.schema(RESPONSES).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     fs, p = T._fs(spark, source)

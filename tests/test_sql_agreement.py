@@ -8,6 +8,7 @@ import pytest
 from ordersync.plans import pipelines as pl
 from ordersync.plans import queries as q
 from ordersync.plans import upkeep
+from ordersync.streaming import job_alarms
 from ordersync.streaming import streams as st
 from ordersync.sql_checks import sql_statements
 from tests.conftest import data_root
@@ -75,6 +76,7 @@ QUERIES = {
     "stream_acknowledged_jobs": st.stream_acknowledged_jobs,
     "stream_failure_counts": st.stream_failure_counts,
     "stream_payload_log": st.stream_payload_log,
+    "stream_unaccepted_jobs": job_alarms.stream_unaccepted_jobs,
     "merge_duplicates": upkeep.merge_duplicates,
     "archive_closed_orders": upkeep.archive_closed_orders,
     "surplus_work_orders": upkeep.surplus_work_orders,
