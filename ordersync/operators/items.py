@@ -19,13 +19,17 @@ ITEM_COLUMNS = ["id", "code", "formatted_code", "description", "uom", "category"
 
 def item_reply_status(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
     """Latest item reply per key with its verdict: failed, invalid or applied."""
-    rep = P.stock_item_replies(responses)
+    return item_verdicts(P.stock_item_replies(responses), cfg)
+
+
+def item_verdicts(rep: DataFrame, cfg: SyncConfig = SyncConfig(), keep: tuple = ()) -> DataFrame:
+    """The verdict on each of these item replies, with the columns ``keep``."""
     code = member_text("si", "$.stock_code", cfg.item_parse_widths["stock_code"])
     verdict = (F.when(~F.col("status").eqNullSafe(200), F.lit("failed"))
                .when(~is_object("si") | code.isNull(), F.lit("invalid"))
                .otherwise(F.lit("applied")))
     return rep.select("key_norm", "key", "status", "body", "received_at",
-                      verdict.alias("verdict"), norm_key(code).alias("code_norm"))
+                      verdict.alias("verdict"), norm_key(code).alias("code_norm"), *keep)
 
 
 def applied_items(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
@@ -128,9 +132,9 @@ def item_failures_log(status: DataFrame) -> DataFrame:
                     F.lit("item").alias("resource"), "key"))
 
 
-def item_rejects(status: DataFrame) -> DataFrame:
+def item_rejects(status: DataFrame, keep: tuple = ()) -> DataFrame:
     """Reject rows for successful item replies that cannot be applied."""
     return (status.filter(F.col("verdict") == "invalid")
             .select(F.lit("item").alias("resource"), "key",
                     F.lit(None).cast("int").alias("position"),
-                    F.lit("invalid_item_payload").alias("reason")))
+                    F.lit("invalid_item_payload").alias("reason"), *keep))

@@ -13,33 +13,34 @@ from ordersync.operators.replies import acknowledged_jobs, latest_replies
 from ordersync.sources.tables import State
 
 
-def job_candidates(state: State, cfg: SyncConfig = SyncConfig()) -> DataFrame:
+def job_candidates(state: State, cfg: SyncConfig = SyncConfig(), keep: tuple = ()) -> DataFrame:
     """Stored sales-order lines whose item is manufactured (mattress or base),
-    whatever the order status, action quantity or item activity."""
+    whatever the order status, action quantity or item activity.  Lines and items
+    only meet if their columns ``keep`` are equal too."""
     heads = (state.documents.filter(F.col("type") == "ORDER")
              .select(F.col("id").alias("document_id"), "number", "due_date"))
     items = (state.items.filter(is_manufactured("category", cfg))
-             .select(F.col("id").alias("item_id"), F.col("code").alias("item_code")))
-    return (state.lines.join(heads, "document_id").join(items, "item_id")
+             .select(F.col("id").alias("item_id"), F.col("code").alias("item_code"), *keep))
+    return (state.lines.join(heads, "document_id").join(items, ["item_id", *keep])
             .select(F.col("id").alias("line_id"),
                     concat_text("number", F.lit("_"), "line_number").alias("job_no"),
                     "item_code",
                     job_quantity("qty").alias("quantity"),
-                    "from_location", "due_date", "number"))
+                    "from_location", "due_date", "number", *keep))
 
 
 def build_job_messages(candidates: DataFrame, headers: DataFrame,
-                       cfg: SyncConfig = SyncConfig()) -> DataFrame:
-    """One PUT message per job number (lowest line id wins a repeated number).
+                       cfg: SyncConfig = SyncConfig(), keep: tuple = ()) -> DataFrame:
+    """One PUT message per job number and columns ``keep`` (lowest line id wins a repeated number).
 
     The body is ``{"job": {...}}`` with members in the order the ERP expects;
     members whose value is NULL are left out.  Customer fields come from the
     order's latest parsed header.
     """
-    first = (candidates.groupBy("job_no")
+    first = (candidates.groupBy("job_no", *keep)
              .agg(F.min(F.struct("line_id", "item_code", "quantity", "from_location",
                                  "due_date", "number")).alias("c"))
-             .select("job_no", "c.*"))
+             .select("job_no", *keep, "c.*"))
     cust = headers.select(F.col("number").alias("_num"), "customer_name",
                           "customer_branch_code", "customer_account_code")
     j = first.join(cust, norm_key("number") == F.col("_num"), "left")
@@ -58,7 +59,7 @@ def build_job_messages(candidates: DataFrame, headers: DataFrame,
         F.lit(True).alias("active"))
     return j.select(F.col("job_no").alias("key"), F.lit("PUT").alias("method"),
                     request_path("/Job/", "job_no").alias("path"),
-                    F.to_json(F.struct(job.alias("job"))).alias("body"))
+                    F.to_json(F.struct(job.alias("job"))).alias("body"), *keep)
 
 
 def outbox(responses: DataFrame, state: State, cfg: SyncConfig = SyncConfig()) -> DataFrame:

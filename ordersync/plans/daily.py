@@ -2,10 +2,9 @@
 
 What each day's run could know - the newest reply of an order or item received
 by the end of that day - is found for all days at once, with running maxima per
-key.  The runs themselves follow one another: each starts from the newest
-published state version, syncs the orders it admits and publishes the next one.
-A version lists the folders of the rows that earlier runs added, so a run
-writes only its own headers and lines.
+key.  So is the state that each run leaves to the next one
+(:mod:`ordersync.plans.order_history`): the work doesn't grow with the number of
+runs.  Every run is published as a state version, with its job messages and rejects.
 """
 
 from __future__ import annotations
@@ -16,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersync.config import SyncConfig
-from ordersync.functions import norm_key
+from ordersync.functions import member, norm_key, parse_body
+from ordersync.operators import items as I
+from ordersync.operators import jobs as J
 from ordersync.operators import payloads as P
 from ordersync.operators.replies import REPLY_COLUMNS, with_key_norm
-from ordersync.plans import sync as S
+from ordersync.plans import order_history as H
 from ordersync.plans.pipelines import payload_log_path
 from ordersync.sources import tables as T
 from ordersync.sources.logs import payload_log_rows
@@ -75,26 +76,49 @@ def run_inputs(admitted: DataFrame, responses: DataFrame) -> DataFrame:
     return orders.unionByName(replies_as_of(codes, responses, "item").drop("key_norm")).select("day", *REPLY_COLUMNS)
 
 
-def run_day(spark: SparkSession, root: str, version: str, replies: DataFrame | None, now: dt.datetime,
-            cfg: SyncConfig = CFG) -> str:
-    """One run: from the newest version under ``root`` to the next.
+def job_messages(tables: dict, payloads: DataFrame, last_ids: dict, cfg: SyncConfig = CFG) -> DataFrame:
+    """The job messages of each run's new orders, from their items as the run left them."""
+    documents, lines = (tables[t].filter(F.col("id") > last_ids[t]).withColumnRenamed("since", "run").drop("until")
+                        for t in ("doc_headers", "doc_lines"))
+    used = lines.select(F.col("item_id").alias("id"), "run").distinct()
+    held = (F.col("since") <= F.col("run")) & (F.col("until").isNull() | (F.col("run") < F.col("until")))
+    items = tables["master_items"].join(used, "id").filter(held).drop("since", "until")
+    candidates = J.job_candidates(T.State(items, documents.drop("run"), lines), cfg, ("run",))
+    return J.build_job_messages(candidates, P.headers_of(payloads), cfg, ("run",))
 
-    ``replies`` are orders without a header and their items; None admits nothing.
-    Headers and lines of earlier runs stay as they are, so the new version
-    carries their folders on."""
+
+def rejected(items: DataFrame, payloads: DataFrame, item_replies: DataFrame, cfg: SyncConfig = CFG) -> DataFrame:
+    """What each run could not apply: order lines whose item it didn't know, and
+    successful item replies without a usable item."""
+    known = items.groupBy(norm_key("code").alias("code")).agg(F.min("since").alias("known_since"))
+    lines = (payloads.select("number", "run", F.inline("staged")).withColumn("code", norm_key("stock_code"))
+             .join(known, "code", "left").filter("known_since IS NULL OR known_since > run")
+             .select(F.lit("order_line").alias("resource"), F.col("number").alias("key"), "position",
+                     F.lit("unknown_item").alias("reason"), "run"))
+    replies = item_replies.withColumn("si", member(parse_body("body"), "$.stockitem"))
+    return lines.unionByName(I.item_rejects(I.item_verdicts(replies, cfg, ("run",)), ("run",)))
+
+
+def publish_days(spark: SparkSession, root: str, days: list[dt.date], inputs: DataFrame, cfg: SyncConfig = CFG) -> None:
+    """Publish one version per day after the newest one under ``root``.
+
+    Each run starts from the state that the one before left and adds the orders and
+    items in ``inputs`` of its day.  The rows of all runs are computed together."""
     newest = T.published_versions(spark, root)[-1]
-    state = T.read_published_state(spark, root)
-    paths = T.version_paths(spark, f"{root}/{newest}")
-    if replies is None:
-        carried = {t: paths[t] for t in state.tables()}
-        return T.publish_tables(spark, {}, root, version, state.last_ids, carried)
-    ids = state.last_ids
-    new = T.State(state.items, spark.createDataFrame([], state.documents.schema),
-                  spark.createDataFrame([], state.lines.schema), ids)
-    result = S.sync_sales_orders(new, replies, now, cfg)
-    tables = {**result.state.tables(), "outbox": result.outbox, "rejects": result.rejects}
-    carried = {t: paths[t] for t in ("doc_headers", "doc_lines")}
-    return T.publish_tables(spark, tables, root, version, T.state_last_ids(result.state), carried)
+    days = [d for d in days if d.isoformat() > newest]
+    if not days:
+        return
+    state = T.read_published_state(spark, root, newest)
+    last_ids = T.state_last_ids(state)
+    run = F.array_position(F.array(*(F.lit(d) for d in days)), F.col("day")).cast("int") - 1
+    replies = (with_key_norm(inputs.filter(F.col("day") >= F.lit(days[0]))).withColumn("run", run)
+               .withColumn("at", F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY - INTERVAL 1 MICROSECOND")))
+    item_replies = replies.filter("resource = 'item'")
+    payloads = H.usable_orders(replies.filter("resource = 'order'"), cfg)
+    tables, _ = H.run_history(state, payloads, item_replies, cfg)
+    own = {"outbox": job_messages(tables, payloads, last_ids, cfg),
+           "rejects": rejected(tables["master_items"], payloads, item_replies, cfg)}
+    H.publish_runs(spark, root, [d.isoformat() for d in days], tables, last_ids, own)
 
 
 def daily_sync_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -123,9 +147,5 @@ def daily_sync_runs(spark: SparkSession, data_dir: str, root: str | None = None)
         inputs.filter("resource = 'order'").select(*REPLY_COLUMNS))
     T.append_distinct(payload_log_rows(used), payload_log_path(spark, data_dir))
     T.publish_state(spark, stored, root, "0000-stored")
-    for row in days:
-        version = row["day"].isoformat()
-        if not T.is_published(spark, f"{root}/{version}"):
-            replies = inputs.filter(F.col("day") == F.lit(row["day"])).select(*REPLY_COLUMNS) if row["admitted"] else None
-            run_day(spark, root, version, replies, dt.datetime.combine(row["day"], dt.time.max))
+    publish_days(spark, root, [row["day"] for row in days], inputs)
     return spark.createDataFrame(days, "day date, reported long, stored long, admitted long, waiting long")

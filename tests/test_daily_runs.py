@@ -74,3 +74,25 @@ def test_admissions_equal_one_day_at_a_time(spark, sf001):
         assert numbers == {n for n, since in got.items() if since <= day and n in by_day[day]}
     newest = latest_replies(responses, "order").count()
     assert got and len(got) <= newest
+
+
+def test_more_days_need_no_more_jobs(spark):
+    def jobs(days):
+        folder = tempfile.mkdtemp(prefix="ordersync-daily-")
+        for name, df in B.state(spark, [B.item(1, "A", "MATT")], [B.header(9, "SO0")], [B.line(50, 9, 1, "1", 2, 0)]).tables().items():
+            df.write.parquet(f"{folder}/{name}.parquet")
+        rows = [r for d in range(days) for r in (report(f"p{d}", f"SO{d + 1}", day=d), order(f"SO{d + 1}", "A", "X", day=d))]
+        B.responses(spark, rows).write.parquet(f"{folder}/responses.parquet")
+        spark.sparkContext.setJobGroup(f"{days} days", "daily runs")
+        root = T.new_run_dir(spark, "daily-test")
+        assert [r["admitted"] for r in D.daily_sync_runs(spark, folder, root).collect()] == [1] * days
+        last = T.read_version(spark, root)
+        assert [r["key"] for r in last["outbox"].collect()] == [f"SO{days}_1"]
+        assert [tuple(r)[:4] for r in last["rejects"].collect()] == [("order_line", f"SO{days}", 1, "unknown_item")]
+        assert last["doc_lines"].count() == days + 1
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{days} days"))
+
+    try:
+        assert jobs(9) < jobs(2) + 40
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
