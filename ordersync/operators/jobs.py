@@ -67,25 +67,27 @@ def outbox(responses: DataFrame, state: State, cfg: SyncConfig = SyncConfig()) -
 
 
 def accepted_jobs(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
-                  jobs: DataFrame | None = None) -> DataFrame:
+                  jobs: DataFrame | None = None, acks: DataFrame | None = None) -> DataFrame:
     """Parsed jobs whose latest acknowledgement is 200 and whose reply names
     the requested job number."""
     jobs = jobs if jobs is not None else P.parse_jobs(responses, cfg)
-    acks = acknowledged_jobs(responses).select(F.col("job_no").alias("key_norm"))
+    acks = acks if acks is not None else acknowledged_jobs(responses)
+    acks = acks.select(F.col("job_no").alias("key_norm"))
     return (jobs.join(acks, "key_norm", "left_semi")
             .filter(norm_key("job_no") == F.col("key_norm")))
 
 
 def component_requirements(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
                            jobs: DataFrame | None = None,
-                           components: DataFrame | None = None) -> DataFrame:
+                           components: DataFrame | None = None,
+                           acks: DataFrame | None = None) -> DataFrame:
     """Bill-of-materials explosion: each accepted job's recipe lines scaled to
     the job quantity.  ``required = (quantity_required / recipe_yield) * qty``
     with decimal arithmetic: the quotient is decimal(38,19), the product
     decimal(38,6), the result rounded half away from zero to 5 decimals.
     Zero or NULL yield, or NULL job quantity, gives no rows."""
     comps = components if components is not None else P.explode_recipes(responses, cfg)
-    return scale_recipes(accepted_jobs(responses, cfg, jobs), comps)
+    return scale_recipes(accepted_jobs(responses, cfg, jobs, acks), comps)
 
 
 def scale_recipes(jobs: DataFrame, comps: DataFrame, keep: tuple = ()) -> DataFrame:
@@ -126,10 +128,11 @@ def job_coverage(responses: DataFrame, state: State, cfg: SyncConfig = SyncConfi
                     F.coalesce("work_order_stored", F.lit(False)).alias("work_order_stored")))
 
 
-def job_reply_mismatches(responses: DataFrame, cfg: SyncConfig = SyncConfig()) -> DataFrame:
+def job_reply_mismatches(responses: DataFrame, cfg: SyncConfig = SyncConfig(),
+                         jobs: DataFrame | None = None) -> DataFrame:
     """Job replies that disagree with the job sent: another number, a
     fractional quantity, or a quantity other than the acknowledged one."""
-    jobs = P.parse_jobs(responses, cfg)
+    jobs = jobs if jobs is not None else P.parse_jobs(responses, cfg)
     ok_acks = responses.filter(F.col("status") == 200)
     acks = (latest_replies(ok_acks, "job_ack")
             .select("key_norm",
