@@ -153,16 +153,17 @@ def state_print(state: T.State) -> tuple:
                  for df in state.tables().values())
 
 
-def _iterate(spark: SparkSession, data_dir: str, step, name: str, tables: tuple) -> DataFrame:
-    """Passes until ``tables`` stop changing.  A state that comes back would
-    repeat for ever and is an error that names the passes."""
+def _iterate(spark: SparkSession, data_dir: str, now: dt.datetime, parse, step, name: str, tables: tuple) -> DataFrame:
+    """Passes until ``tables`` stop changing, over replies that are parsed once.
+    A state that comes back would repeat for ever and is an error that names the passes."""
     responses = T.read_responses(spark, data_dir)
+    replies = parse(responses, CFG)
     state = T.read_state(spark, data_dir)
     root = T.new_run_dir(spark, name)
     rows, seen = [], {}
     while not rows or not rows[-1][-1]:
         n = len(rows) + 1
-        _publish(spark, step(state, responses), root, f"pass{n:04d}")
+        _publish(spark, step(state, responses, now=now, cfg=CFG, replies=replies), root, f"pass{n:04d}")
         new_state = T.read_published_state(spark, root, f"pass{n:04d}")
         changes = state_changes(state, new_state)
         settled = sum(changes[t] for t in tables) == 0
@@ -178,11 +179,11 @@ def _iterate(spark: SparkSession, data_dir: str, step, name: str, tables: tuple)
 def order_resync_fixpoint(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Resync all sales orders with the same replies and time until the state
     stops changing; one row per pass."""
-    return _iterate(spark, data_dir, lambda st, r: S.sync_sales_orders(st, r, now, CFG),
+    return _iterate(spark, data_dir, now, S.order_replies, S.sync_sales_orders,
                     "order_resync_fixpoint", ("master_items", "doc_headers", "doc_lines"))
 
 
 def work_order_settle(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Repeat the work-order sync until work-order lines stop changing; one row per pass."""
-    return _iterate(spark, data_dir, lambda st, r: S.sync_work_orders(st, r, now, CFG),
+    return _iterate(spark, data_dir, now, S.job_replies, S.sync_work_orders,
                     "work_order_settle", ("doc_lines",))
