@@ -7,7 +7,8 @@ from ordersync.plans import pipelines as pl
 
 
 @pytest.mark.parametrize("query, parser", [
-    (pl.work_order_settle, "parse_jobs"), (pl.sync_new_orders, "parse_jobs")])
+    (pl.work_order_settle, "parse_jobs"), (pl.order_resync_fixpoint, "order_payloads"),
+    (pl.sync_new_orders, "parse_jobs")])
 def test_bodies_are_parsed_once(spark, sf001, monkeypatch, query, parser):
     calls, parse = [], getattr(P, parser)
     monkeypatch.setattr(P, parser, lambda *a, **k: calls.append(1) or parse(*a, **k))
