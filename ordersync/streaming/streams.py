@@ -367,12 +367,13 @@ def _admission(latest: DataFrame, documents: DataFrame, admitted: DataFrame) ->
     """Orders to admit now: new, with a valid latest order reply, all item
     replies landed, and not admitted before."""
     resp = latest.select(*REPLY_COLUMNS)
-    fresh = RP.new_orders(P.distinct_references(P.parse_order_report(resp), CFG), documents)
-    valid = P.order_replies(resp, CFG).filter(F.col("reason").isNull())
-    pending = RP.orders_pending_items(P.explode_order_lines(resp, CFG, replies=valid), resp)
+    fresh = S.materialize(RP.new_orders(P.distinct_references(P.parse_order_report(resp), CFG), documents)
+                          .join(admitted.select("number"), "number", "left_anti"))
+    asked = latest.join(fresh.select(F.col("number").alias("key_norm")), "key_norm", "left_semi").select(*REPLY_COLUMNS)
+    valid = S.materialize(P.order_payloads(asked, CFG)).filter(F.col("reason").isNull())
+    pending = RP.orders_pending_items(P.lines_of(valid), resp)
     return (fresh.join(valid.select("number"), "number", "left_semi")
-            .join(pending.select("number"), "number", "left_anti")
-            .join(admitted.select("number"), "number", "left_anti"))
+            .join(pending.select("number"), "number", "left_anti"))
 
 
 def stream_new_order_admission(spark: SparkSession, data_dir: str, max_files: int | None = None,
@@ -425,8 +426,10 @@ def stream_sync(spark: SparkSession, data_dir: str, max_files: int | None = None
                  .select(F.col("key_norm").alias("job_no"))
                  .join(sent, "job_no", "left_semi").join(done, "job_no", "left_anti"))
         acked = T.write_table(acked, f"{root}/mid/{T.uuid.uuid4().hex}")
-        b = S.sync_work_orders(mid, resp, now, CFG, jobs=acked)
-        complete = (W.with_recipe(J.accepted_jobs(resp, CFG), resp).select(F.col("key_norm").alias("job_no"))
+        replies = S.job_replies(resp, CFG)
+        b = S.sync_work_orders(mid, resp, now, CFG, acked, replies)
+        accepted = J.accepted_jobs(resp, CFG, replies.jobs, replies.acks)
+        complete = (W.with_recipe(accepted, resp, replies.goods).select(F.col("key_norm").alias("job_no"))
                     .join(acked, "job_no", "left_semi").distinct())
         return {"latest": latest, "seen": fresh.select("resource", "key_norm", "row_hash"),
                 "work_orders": complete,
