@@ -5,15 +5,15 @@ A synced order is one whose latest successful reply holds a valid
 lines of the order's lowest-id header, without disturbing lines on which
 warehouse work has started (``action_qty`` neither 0 nor NULL).  All keys
 are normalised (upper case, no trailing spaces); line numbers compare as
-integers.  Joins are keyed on ``(number, line_no)`` so the line-level work
-spreads evenly; per-order facts are small aggregates joined back.
+integers.  Stored and staged lines of an order are shuffled once, by its
+number, and meet in windows over the order and over each line number.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersync.config import DEFAULT_NOW, SyncConfig
@@ -25,6 +25,11 @@ from ordersync.operators import payloads as P
 from ordersync.sources.tables import State
 
 
+# Columns of a stored line that the plan carries, prefixed ``s_``.
+STORED_COLUMNS = ("line_number", "item_id", "qty", "action_qty", "uom", "comment", "from_location", "type",
+                  "to_location", "completed", "multiple_entries", "audit_date", "audit_user")
+
+
 def header_ids(documents: DataFrame) -> DataFrame:
     """Lowest header id per normalised number (any type): number, document_id."""
     return (documents.groupBy(norm_key("number").alias("number"))
@@ -66,79 +71,56 @@ def line_plan(synced: DataFrame, staged: DataFrame, state: State,
     """
     docs = synced.select("number").join(header_ids(state.documents), "number", "left")
     stored = (state.lines.join(docs.filter(F.col("document_id").isNotNull()), "document_id")
-              .select("number", "document_id",
+              .select("number", "document_id", F.lit(True).alias("_st"),
                       F.col("id").alias("line_id"),
                       line_number_int("line_number").alias("line_no"),
-                      *[F.col(c).alias(f"s_{c}") for c in
-                        ("line_number", "item_id", "qty", "action_qty", "uom", "comment",
-                         "from_location", "type", "to_location", "completed",
-                         "multiple_entries", "audit_date", "audit_user")]))
+                      *[F.col(c).alias(f"s_{c}") for c in STORED_COLUMNS]))
+    staged_cols = ["position", "stock_code", "code", "known", "warehouse", "measure", "description", "ordered"]
     stg = (staged.withColumn("code", norm_key("stock_code"))
            .join(known, "code", "left")
-           .withColumn("known", F.coalesce("known", F.lit(False))))
-
-    # facts per (order, line number) and per order, from one union of keys:
-    # the lowest staged position of a number (the one that pairs), whether
-    # the number is stored, and whether either side has a NULL number
-    keys = (stored.select("number", "line_no", F.lit(True).alias("_st"),
-                          F.lit(None).cast("int").alias("position"))
-            .unionByName(stg.select("number", "line_no", F.lit(False).alias("_st"), "position")))
-    line_facts = (keys.filter(F.col("line_no").isNotNull()).groupBy("number", "line_no")
-                  .agg(F.min(F.when(~F.col("_st"), F.col("position"))).alias("first_position"),
-                       F.max("_st").alias("number_stored")))
-    null_no = F.col("line_no").isNull()
-    order_facts = (keys.groupBy("number")
-                   .agg(F.max(null_no & ~F.col("_st")).alias("staged_null"),
-                        F.max(null_no & F.col("_st")).alias("stored_null"),
-                        F.max("_st").alias("has_stored"),
-                        F.max(~F.col("_st")).alias("has_staged")))
-
-    stg = (stg.join(line_facts, ["number", "line_no"], "left")
-           .join(order_facts, "number", "left")
-           .join(docs, "number", "left"))
-    stg = stg.select("*",
-                     F.coalesce("number_stored", F.lit(False)).alias("_ns"),
-                     F.coalesce("stored_null", F.lit(False)).alias("_sn"),
-                     F.coalesce("has_stored", F.lit(False)).alias("_has_stored"))
-    paired_staged = stg.filter(F.col("_ns") & (F.col("position") == F.col("first_position")))
-    unpaired_staged = stg.filter(~(F.col("_ns") & (F.col("position") == F.col("first_position"))))
-    staged_facts = order_facts.select("number", "staged_null", "has_staged")
-
-    staged_cols = ["position", "line_no", "stock_code", "code", "known", "warehouse",
-                   "measure", "description", "ordered"]
-    pair_cols = paired_staged.select("number", "line_no",
-                                     *[F.col(c).alias(f"p_{c}") for c in staged_cols if c != "line_no"])
-    st = (stored.join(pair_cols, ["number", "line_no"], "left")
-          .join(staged_facts, "number", "left"))
-    paired = F.col("p_position").isNotNull()
+           .select("number", "line_no", F.lit(False).alias("_st"),
+                   F.struct("position", "stock_code", "code", F.coalesce("known", F.lit(False)).alias("known"),
+                            "warehouse", "measure", "description", "ordered").alias("_staged")))
+    # orders themselves are rows too (_st NULL): they bring the header's id to the staged lines
+    rows = (stored.unionByName(stg, allowMissingColumns=True).unionByName(docs, allowMissingColumns=True)
+            .repartition("number"))
+
+    # facts per (order, line number) and per order: the staged line of lowest
+    # position of a number (the one that pairs), whether the number is stored,
+    # and whether either side has a NULL number
+    line, order = Window.partitionBy("number", "line_no"), Window.partitionBy("number")
+    is_stored, is_staged = F.col("_st").eqNullSafe(True), F.col("_st").eqNullSafe(False)
+    numbered, null_no = F.col("line_no").isNotNull(), F.col("line_no").isNull()
+    rows = rows.select("*", F.min("_staged").over(line).alias("_first"), F.max(is_stored).over(line).alias("_ns"))
+    rows = rows.select("*", F.max("document_id").over(order).alias("_document_id"),
+                       F.max(null_no & is_staged).over(order).alias("_staged_null"),
+                       F.max(null_no & is_stored).over(order).alias("_stored_null"),
+                       F.max(is_stored).over(order).alias("_has_stored"),
+                       F.max(is_staged).over(order).alias("_has_staged"))
+
+    paired = numbered & F.col("_first").isNotNull()
     aq = F.col("s_action_qty")
     stored_action = (F.when(paired & ~((aq == 0) | aq.isNull()), F.lit("frozen"))
-                     .when(paired & ~F.col("p_known"), F.lit("unresolved"))
+                     .when(paired & ~F.col("_first.known"), F.lit("unresolved"))
                      .when(paired, F.lit("update"))
-                     .when((aq == 0) & (F.col("staged_null") | (F.col("line_no").isNull() & F.col("has_staged"))),
-                           F.lit("blocked"))
+                     .when((aq == 0) & (F.col("_staged_null") | (null_no & F.col("_has_staged"))), F.lit("blocked"))
                      .when(aq == 0, F.lit("delete"))
                      .when(aq.isNull(), F.lit("keep_null"))
                      .otherwise(F.lit("keep_actioned")))
-    stored_rows = st.select(
-        "number", "document_id", "line_id", F.col("p_position").alias("position"),
-        "line_no",
-        stored_action.alias("action"),
-        *[F.col(c) for c in st.columns if c.startswith("s_")],
-        *[F.col(f"p_{c}").alias(c) for c in staged_cols if c not in ("line_no", "position")])
-    # a paired row reports the staged line number (equal to the stored one as integers)
-
-    staged_action = (F.when(F.col("_ns"), F.lit("superseded"))
-                     .when(~F.col("known"), F.lit("unresolved"))
-                     .when(F.col("_sn"), F.lit("blocked"))
-                     .when(F.col("line_no").isNull() & F.col("_has_stored"), F.lit("blocked"))
+    staged_action = (F.when(numbered & F.col("_ns"), F.lit("superseded"))
+                     .when(~F.col("_staged.known"), F.lit("unresolved"))
+                     .when(F.col("_stored_null"), F.lit("blocked"))
+                     .when(null_no & F.col("_has_stored"), F.lit("blocked"))
                      .otherwise(F.lit("insert")))
-    staged_rows = unpaired_staged.select(
-        "number", "document_id", F.lit(None).cast("long").alias("line_id"), "position",
-        "line_no", staged_action.alias("action"),
-        *[F.lit(None).alias(c) for c in stored_rows.columns if c.startswith("s_")],
-        *[c for c in staged_cols if c not in ("line_no", "position")])
-    return stored_rows.unionByName(staged_rows, allowMissingColumns=True)
+    # a staged line that pairs is reported with its stored lines
+    reported = is_stored | (is_staged & ~(numbered & F.col("_ns")
+                                          & (F.col("_staged.position") == F.col("_first.position"))))
+    return (rows.filter(reported)
+            .withColumn("_line", F.when(is_staged, F.col("_staged")).when(paired, F.col("_first")))
+            .select("number", F.when(is_stored, F.col("document_id")).otherwise(F.col("_document_id")).alias("document_id"),
+                    "line_id", "_line.position", "line_no",
+                    F.when(is_stored, stored_action).otherwise(staged_action).alias("action"),
+                    *[f"s_{c}" for c in STORED_COLUMNS], *[f"_line.{c}" for c in staged_cols if c != "position"]))
 
 
 def plan_for(responses: DataFrame, state: State, cfg: SyncConfig = SyncConfig()) -> DataFrame:

@@ -32,7 +32,9 @@ SNAPSHOT_AT = dt.datetime(2025, 2, 15)
 def _publish(spark: SparkSession, result: S.SyncResult, root: str, version: str) -> dict:
     tables = {**result.state.tables(), "outbox": result.outbox, "log": result.log,
               "rejects": result.rejects}
-    T.publish_tables(spark, tables, root, version, T.state_last_ids(result.state))
+    unwritten = {name: df for name, df in tables.items() if name not in result.folders}
+    T.publish_tables(spark, unwritten, root, version, T.state_last_ids(result.state),
+                     {name: [folder] for name, folder in result.folders.items()})
     return T.read_version(spark, root, version)
 
 
@@ -132,15 +134,18 @@ def sync_new_orders(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAU
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def state_changes(before: T.State, after: T.State) -> dict:
+def state_changes(before: T.State, after: T.State, same: tuple = ()) -> dict:
     """Rows that differ between two states, per table (both directions).
-    Rows are compared by a 128-bit hash, so only hashes are shuffled."""
+    Rows are compared by a 128-bit hash, so only hashes are shuffled.
+    Tables named in ``same`` are known to be equal and aren't read."""
     def hashes(df: DataFrame, sign: int) -> DataFrame:
         return df.select(F.xxhash64(*df.columns).alias("a"), F.xxhash64(F.lit(1), *df.columns).alias("b"),
                          F.lit(sign).alias("n"))
 
-    out = {}
+    out = dict.fromkeys(same, 0)
     for name, b in before.tables().items():
+        if name in same:
+            continue
         a = after.tables()[name].select(*b.columns)
         counts = hashes(b, -1).unionByName(hashes(a, 1)).groupBy("a", "b").agg(F.sum("n").alias("n"))
         out[name] = counts.agg(F.sum(F.abs("n"))).first()[0] or 0
@@ -148,9 +153,13 @@ def state_changes(before: T.State, after: T.State) -> dict:
 
 
 def state_print(state: T.State) -> tuple:
-    """Row counts and hash sums of a state's tables: equal for equal states."""
-    return tuple(tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)"))).first())
-                 for df in state.tables().values())
+    """Name, row count and hash sums of each of a state's tables: equal for equal states.
+    Halves of the hashes are summed, as whole ones would not fit a long."""
+    prints = []
+    for name, df in state.tables().items():
+        h = df.select(F.xxhash64(*sorted(df.columns)).alias("h"))
+        prints.append((name, *h.agg(F.count("h"), F.sum(F.shiftright("h", 32)), F.sum(F.col("h").bitwiseAND(0xFFFFFFFF))).first()))
+    return tuple(prints)
 
 
 def _iterate(spark: SparkSession, data_dir: str, now: dt.datetime, parse, step, name: str, tables: tuple) -> DataFrame:
@@ -160,16 +169,17 @@ def _iterate(spark: SparkSession, data_dir: str, now: dt.datetime, parse, step,
     replies = parse(responses, CFG)
     state = T.read_state(spark, data_dir)
     root = T.new_run_dir(spark, name)
-    rows, seen = [], {}
+    rows, seen, last = [], {}, ()
     while not rows or not rows[-1][-1]:
         n = len(rows) + 1
         _publish(spark, step(state, responses, now=now, cfg=CFG, replies=replies), root, f"pass{n:04d}")
         new_state = T.read_published_state(spark, root, f"pass{n:04d}")
-        changes = state_changes(state, new_state)
+        now_print = state_print(new_state)
+        changes = state_changes(state, new_state, tuple(t[0] for t in now_print if t in last))
         settled = sum(changes[t] for t in tables) == 0
         rows.append((n, changes["master_items"], changes["doc_headers"], changes["doc_lines"], settled))
-        state = new_state
-        first = seen.setdefault(state_print(state), n)
+        state, last = new_state, now_print
+        first = seen.setdefault(last, n)
         if first != n and not settled:
             raise RuntimeError(f"{name} never settles: pass {n} gives the state of pass {first} again")
     return spark.createDataFrame(
